@@ -60,8 +60,7 @@ class FeedDecoder:
 
     def checked(self, messages: DataFrame) -> DataFrame:
         """Every record with its typed fields and a rejection ``reason``."""
-        parsed = messages.select(*RECORD_KEY, "value", "arrival_ts",
-                                 J.parse(F.col("value")).alias("_v"))
+        parsed = J.parsed_once(messages, "value", [*RECORD_KEY, "value", "arrival_ts"])
         v = F.col("_v")
         columns, problems = self._typed(v)
         missing = J.first_missing(v, self.scalars)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,17 @@ def parse(value: Column) -> Column:
     return F.try_parse_json(value)
 
 
+def parsed_once(frame: DataFrame, value_col: str, keep: list[str], name: str = "_v") -> DataFrame:
+    """``frame`` with the VARIANT of ``value_col`` as column ``name``.
+
+    The variant comes out of a one-element generator.  A filter on fields
+    read from it then stays above the generator, and each message is parsed
+    exactly once; a plain projection would let the optimizer copy the parse
+    into every predicate that reads a field.
+    """
+    return frame.select(*keep, F.explode(F.array(parse(F.col(value_col)))).alias(name))
+
+
 def node(v: Column, path: str) -> Column:
     """The variant at ``path``; SQL NULL when the path is absent."""
     return F.variant_get(v, path, "variant")
@@ -36,8 +47,8 @@ def text(v: Column, path: str) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when the variant is a JSON object."""
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    """True when the variant is a JSON object (a cast that builds nothing)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def is_null_or_absent(x: Column) -> Column:

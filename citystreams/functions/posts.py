@@ -70,8 +70,7 @@ def checked_posts(messages: DataFrame) -> DataFrame:
 
     Only a value that is not one JSON object is refused.
     """
-    parsed = messages.select(*RECORD_KEY, "value", "arrival_ts",
-                             J.parse(F.col("value")).alias("_v"))
+    parsed = J.parsed_once(messages, "value", [*RECORD_KEY, "value", "arrival_ts"])
     v = F.col("_v")
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
               .when(v.isNull(), F.lit("not valid JSON"))

@@ -38,8 +38,8 @@ def read_lookup_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    return (lines.where(~F.coalesce(F.col("line"), F.lit("")).rlike(BLANK))
-            .select("ordinal", "line", J.parse(F.col("line")).alias("_v")))
+    return J.parsed_once(lines.where(~F.coalesce(F.col("line"), F.lit("")).rlike(BLANK)),
+                         "line", ["ordinal", "line"])
 
 
 def _base_reason(v: Column, required: list[str]) -> Column:
@@ -98,7 +98,7 @@ def checked_proximity(lines: DataFrame) -> DataFrame:
                                F.lit(f"{band} is not a list")))
     reason = (_base_reason(v, ["estacion"])
               .when(~J.is_null_or_absent(distancia)
-                    & F.try_variant_get(v, "$.distancia", "map<string,variant>").isNull(),
+                    & F.try_variant_get(v, "$.distancia", "struct<>").isNull(),
                     F.lit("distancia is not an object"))
               .otherwise(F.coalesce(*problems)))
     return parsed.select("ordinal", "line", reason.alias("reason"),

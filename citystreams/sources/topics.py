@@ -40,12 +40,13 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per broker record.
 
     A replay can hold a record twice (an overlapping re-read); such rows are
-    equal in every column, so keeping one row per (partition, offset) is exact.
-    The dedup shuffles on the record key, which is uniform whatever the payload
-    skew.  Streaming input uses the stream readers in ``citystreams.streaming``
-    instead, which bound their state.
+    equal in every column, so a DISTINCT over the four columns keeps exactly
+    one row per (partition, offset).  It runs as a hash aggregate with
+    map-side dedup, and the shuffle is spread by the record key, uniform
+    whatever the payload skew.  Streaming input uses the stream readers in
+    ``citystreams.streaming`` instead, which bound their state.
     """
-    return messages.dropDuplicates(RECORD_KEY)
+    return messages.select(*MESSAGE_COLUMNS).distinct()
 
 
 def read_topic_table(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
