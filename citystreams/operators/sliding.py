@@ -36,26 +36,28 @@ def bucket_index(ts: Column, slide_s: int, offset_us: int = 0) -> Column:
     return ((t - F.pmod(t, F.lit(slide_us))) / F.lit(slide_us)).cast("bigint")
 
 
-def window_totals(buckets: DataFrame, keys: list[str], measures: list[str],
-                  windows_per_span: int, block: int = 3600) -> DataFrame:
-    """Totals of ``measures`` for every window that holds at least one bucket.
-
-    ``buckets`` has ``keys``, ``_b`` (bucket index) and the summed measures.
-    Returns ``keys``, ``_m`` (window end index) and the totals over buckets
-    ``[m - n, m - 1]``.  Windows that hold no bucket are not returned.
+def step_sums(rows: DataFrame, keys: list[str], lo: Column, hi: Column, measures: list[str],
+              block: int = 3600) -> DataFrame:
+    """Sum of step functions: each row adds its ``measures`` at every integer
+    position in ``[lo, hi]``.
+
+    Returns ``keys``, the summed ``measures`` and ``_from`` / ``_to``: maximal
+    spans of positions with equal totals (spans where no row is active come
+    back with zero totals; callers filter them).  Per key, rows enter and
+    leave as +/- events and a running sum in position order gives the totals;
+    the sum runs per key and block of ``block`` positions, so no group grows
+    with the length of a key's history or with the rows it sends.
     """
-    n = windows_per_span
-    if n < 1 or block < 1:
-        raise ValueError("windows_per_span and block must be positive")
-    lo, hi = F.col("_b") + 1, F.col("_b") + n
-    blocks = buckets.select(
-        *keys, "_b", *measures,
+    if block < 1:
+        raise ValueError("block must be positive")
+    blocks = rows.select(
+        *keys, lo.alias("_lo"), hi.alias("_hi"), *measures,
         F.explode(F.sequence(F.floor(lo / block).cast("bigint"),
                              F.floor(hi / block).cast("bigint"))).alias("_blk"))
     start = F.col("_blk") * block
     end = start + block
-    enter = F.struct(F.greatest(lo, start).alias("_at"), F.lit(1).alias("_sign"))
-    leave = F.struct((hi + 1).alias("_at"), F.lit(-1).alias("_sign"))
+    enter = F.struct(F.greatest(F.col("_lo"), start).alias("_at"), F.lit(1).alias("_sign"))
+    leave = F.struct((F.col("_hi") + 1).alias("_at"), F.lit(-1).alias("_sign"))
     events = (blocks
               .select(*keys, "_blk", *measures,
                       F.inline(F.filter(F.array(enter, leave), lambda e: e["_at"] < end)))
@@ -64,25 +66,41 @@ def window_totals(buckets: DataFrame, keys: list[str], measures: list[str],
     order = Window.partitionBy(*keys, "_blk").orderBy("_at")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = events.select(
-        *keys, "_blk", "_at",
+        *keys, "_at",
         F.coalesce(F.lead("_at").over(order), (F.col("_blk") + 1) * block).alias("_next"),
         *[F.sum(m).over(running).alias(m) for m in measures])
     # Ties on _at give empty spans (_next == _at) except for the last of them,
     # which carries the full running total.
     return (spans.where(F.col("_next") > F.col("_at"))
-            .select(*keys, *measures,
-                    F.explode(F.sequence(F.col("_at"), F.col("_next") - 1)).alias("_m")))
+            .select(*keys, *measures, F.col("_at").alias("_from"), (F.col("_next") - 1).alias("_to")))
 
 
-def sliding_integer_mean(readings: DataFrame, keys: list[str], size_s: int = 300,
-                         slide_s: int = 10, block: int = 3600,
-                         ts_col: str = "arrival_ts", value_col: str = "intensity") -> DataFrame:
-    """Per key and window end, ``sum(value) div count(*)`` as a double.
+def explode_spans(spans: DataFrame, name: str = "_m") -> DataFrame:
+    """One row per position of each ``[_from, _to]`` span."""
+    cols = [c for c in spans.columns if c not in ("_from", "_to")]
+    return spans.select(*cols, F.explode(F.sequence(F.col("_from"), F.col("_to"))).alias(name))
 
-    Null values (blank readings) add 0 to the sum but count in the divisor; a
-    window with no reading or only blanks gives no row.  The sum is 64-bit and
-    the division truncates toward zero.  Returns ``keys``, ``window_end`` and
-    ``mean``.
+
+def window_totals(buckets: DataFrame, keys: list[str], measures: list[str],
+                  windows_per_span: int, block: int = 3600) -> DataFrame:
+    """Totals of ``measures`` for every window that holds at least one bucket.
+
+    ``buckets`` has ``keys``, ``_b`` (bucket index) and the summed measures;
+    bucket ``b`` lies in the windows ``m = b + 1 .. b + n``.  Returns spans
+    (``_from``, ``_to`` window indexes) of windows with equal totals.
+    """
+    n = windows_per_span
+    if n < 1:
+        raise ValueError("windows_per_span must be positive")
+    return step_sums(buckets, keys, F.col("_b") + 1, F.col("_b") + n, measures, block)
+
+
+def integer_mean_spans(readings: DataFrame, keys: list[str], size_s: int = 300, slide_s: int = 10,
+                       block: int = 3600, ts_col: str = "arrival_ts",
+                       value_col: str = "intensity") -> DataFrame:
+    """Spans of window indexes (``_from``, ``_to``) with one integer mean.
+
+    Window ``m`` ends at ``m * slide_s`` seconds; see ``sliding_integer_mean``.
     """
     if size_s % slide_s:
         raise ValueError("the window size must be a multiple of the slide")
@@ -94,9 +112,32 @@ def sliding_integer_mean(readings: DataFrame, keys: list[str], size_s: int = 300
                     F.count(value_col).alias("_valued")))
     totals = window_totals(buckets, keys, ["_sum", "_rows", "_valued"], size_s // slide_s, block)
     return totals.where(F.col("_valued") > 0).select(
+        *keys, "_from", "_to", F.expr("_sum div _rows").cast("double").alias("mean"))
+
+
+def sliding_integer_mean(readings: DataFrame, keys: list[str], size_s: int = 300,
+                         slide_s: int = 10, block: int = 3600,
+                         ts_col: str = "arrival_ts", value_col: str = "intensity") -> DataFrame:
+    """Per key and window end, ``sum(value) div count(*)`` as a double.
+
+    Null values (blank readings) add 0 to the sum but count in the divisor; a
+    window with no reading or only blanks gives no row.  The sum is 64-bit and
+    the division truncates toward zero.  Returns ``keys``, ``window_end`` and
+    ``mean``.
+    """
+    spans = integer_mean_spans(readings, keys, size_s, slide_s, block, ts_col, value_col)
+    return explode_spans(spans).select(
+        *keys, F.timestamp_micros(F.col("_m") * (slide_s * MICROS)).alias("window_end"), "mean")
+
+
+def average_windows(buckets: DataFrame, keys: list[str], size_s: int, slide_s: int,
+                    block: int = 3600) -> DataFrame:
+    """Windowed averages from buckets with ``_b``, ``_total`` and ``_n``."""
+    totals = window_totals(buckets, keys, ["_total", "_n"], size_s // slide_s, block)
+    return explode_spans(totals.where(F.col("_n") > 0)).select(
         *keys,
         F.timestamp_micros(F.col("_m") * (slide_s * MICROS)).alias("window_end"),
-        F.expr("_sum div _rows").cast("double").alias("mean"))
+        (F.col("_total") / F.col("_n")).alias("mean"))
 
 
 def sliding_average(values: DataFrame, keys: list[str], size_s: int = 300, slide_s: int = 1,
@@ -116,8 +157,4 @@ def sliding_average(values: DataFrame, keys: list[str], size_s: int = 300, slide
                .groupBy(*keys, "_b")
                .agg(F.sum(F.col(value_col).cast("double")).alias("_total"),
                     F.count(value_col).alias("_n")))
-    totals = window_totals(buckets, keys, ["_total", "_n"], size_s // slide_s, block)
-    return totals.where(F.col("_n") > 0).select(
-        *keys,
-        F.timestamp_micros(F.col("_m") * (slide_s * MICROS)).alias("window_end"),
-        (F.col("_total") / F.col("_n")).alias("mean"))
+    return average_windows(buckets, keys, size_s, slide_s, block)

@@ -78,6 +78,35 @@ def station_means(tagged_means: DataFrame, window_s: int = WINDOW_S,
     return sliding.sliding_average(tagged_means, ["estacion"], window_s, slide_s)
 
 
+def station_means_from_spans(spans_by_slide: list[tuple[int, DataFrame]], window_s: int = WINDOW_S,
+                             slide_s: int = STATION_SLIDE_S, block: int = 3600) -> DataFrame:
+    """Station means straight from sensor-mean spans, without one row per
+    sensor and second.
+
+    ``spans_by_slide`` pairs each feed's slide (seconds) with its spans
+    (``estacion``, ``_from``, ``_to`` window indexes, ``mean``).  Per station,
+    the spans are summed as step functions (sum of means, number of sensors)
+    and only then spread over the window ends, so the rows grow with stations
+    times seconds, not sensors times seconds.  Each sensor mean is timed at
+    its window end minus 1 microsecond.
+    """
+    per_end = []
+    for feed_slide, spans in spans_by_slide:
+        stepped = sliding.step_sums(
+            spans.select("estacion", "_from", "_to", F.col("mean").alias("_total"),
+                         F.lit(1).cast("bigint").alias("_n")),
+            ["estacion"], F.col("_from"), F.col("_to"), ["_total", "_n"], block)
+        ends = sliding.explode_spans(stepped.where(F.col("_n") > 0))
+        per_end.append(ends.select("estacion", (F.col("_m") * feed_slide).alias("_e"), "_total", "_n"))
+    slide_us = slide_s * sliding.MICROS
+    buckets = (per_end[0].unionByName(per_end[1]) if len(per_end) > 1 else per_end[0])
+    buckets = (buckets
+               .select("estacion", "_total", "_n",
+                       F.floor((F.col("_e") * sliding.MICROS - 1) / slide_us).cast("bigint").alias("_b"))
+               .groupBy("estacion", "_b").agg(F.sum("_total").alias("_total"), F.sum("_n").alias("_n")))
+    return sliding.average_windows(buckets, ["estacion"], window_s, slide_s, block)
+
+
 def mapped_intensities(intensities: DataFrame, proximity_rows: DataFrame,
                        band: str = DEFAULT_BAND) -> DataFrame:
     """Intensities of sensors near some station, tagged with that station."""
@@ -151,12 +180,22 @@ class AirJob:
     def intensities(self) -> DataFrame:
         return parse_intensity(self.tables.traffic_records())
 
-    def mapped_sensor_means(self) -> DataFrame:
+    def mapped_sensor_spans(self) -> list[tuple[str, int, DataFrame]]:
+        """Per feed: its slide and the spans of mapped sensors' means."""
         tagged = mapped_intensities(self.intensities(), self.tables.proximity_lines(), self.band)
-        return sensor_means(tagged, ["estacion"])
+        return [(feed, slide, sliding.integer_mean_spans(tagged.where(F.col("feed") == feed),
+                                                         ["codigo", "estacion"], WINDOW_S, slide))
+                for feed, slide in ((URBAN, URBAN_SLIDE_S), (INTERURBAN, INTERURBAN_SLIDE_S))]
+
+    def mapped_sensor_means(self) -> DataFrame:
+        parts = [sliding.explode_spans(spans).select(
+                     F.lit(feed).alias("feed"), "codigo", "estacion",
+                     F.timestamp_micros(F.col("_m") * (slide * sliding.MICROS)).alias("window_end"), "mean")
+                 for feed, slide, spans in self.mapped_sensor_spans()]
+        return parts[0].unionByName(parts[1])
 
     def station_means(self) -> DataFrame:
-        return station_means(self.mapped_sensor_means())
+        return station_means_from_spans([(slide, spans) for _, slide, spans in self.mapped_sensor_spans()])
 
     def air_records(self) -> DataFrame:
         return decoders.AIR.records(self.tables.messages(schemas.AIR_TOPIC))
