@@ -37,7 +37,7 @@ def bucket_index(ts: Column, slide_s: int, offset_us: int = 0) -> Column:
 
 
 def step_sums(rows: DataFrame, keys: list[str], lo: Column, hi: Column, measures: list[str],
-              block: int = 3600) -> DataFrame:
+              block: int = 3600, combine: bool = False) -> DataFrame:
     """Sum of step functions: each row adds its ``measures`` at every integer
     position in ``[lo, hi]``.
 
@@ -46,7 +46,10 @@ def step_sums(rows: DataFrame, keys: list[str], lo: Column, hi: Column, measures
     back with zero totals; callers filter them).  Per key, rows enter and
     leave as +/- events and a running sum in position order gives the totals;
     the sum runs per key and block of ``block`` positions, so no group grows
-    with the length of a key's history or with the rows it sends.
+    with the length of a key's history.  With ``combine`` the events are first
+    summed per key, block and position (map-side partial aggregation), which
+    bounds every group by ``2 * block`` rows however many rows a key has; use
+    it when ``rows`` are not already one per key and position.
     """
     if block < 1:
         raise ValueError("block must be positive")
@@ -63,6 +66,8 @@ def step_sums(rows: DataFrame, keys: list[str], lo: Column, hi: Column, measures
                       F.inline(F.filter(F.array(enter, leave), lambda e: e["_at"] < end)))
               .select(*keys, "_blk", "_at",
                       *[(F.col(m) * F.col("_sign")).alias(m) for m in measures]))
+    if combine:
+        events = events.groupBy(*keys, "_blk", "_at").agg(*[F.sum(m).alias(m) for m in measures])
     order = Window.partitionBy(*keys, "_blk").orderBy("_at")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spans = events.select(

@@ -87,15 +87,17 @@ def station_means_from_spans(spans_by_slide: list[tuple[int, DataFrame]], window
     (``estacion``, ``_from``, ``_to`` window indexes, ``mean``).  Per station,
     the spans are summed as step functions (sum of means, number of sensors)
     and only then spread over the window ends, so the rows grow with stations
-    times seconds, not sensors times seconds.  Each sensor mean is timed at
-    its window end minus 1 microsecond.
+    times seconds, not sensors times seconds.  The span events are combined
+    per station and second before the running sum, so a station with a third
+    of all sensors still sorts at most two events per second.  Each sensor
+    mean is timed at its window end minus 1 microsecond.
     """
     per_end = []
     for feed_slide, spans in spans_by_slide:
         stepped = sliding.step_sums(
             spans.select("estacion", "_from", "_to", F.col("mean").alias("_total"),
                          F.lit(1).cast("bigint").alias("_n")),
-            ["estacion"], F.col("_from"), F.col("_to"), ["_total", "_n"], block)
+            ["estacion"], F.col("_from"), F.col("_to"), ["_total", "_n"], block, combine=True)
         ends = sliding.explode_spans(stepped.where(F.col("_n") > 0))
         per_end.append(ends.select("estacion", (F.col("_m") * feed_slide).alias("_e"), "_total", "_n"))
     slide_us = slide_s * sliding.MICROS
