@@ -1,4 +1,4 @@
-"""Decoders: accepted fields, rejects with reasons, odd values."""
+"""Decoders: accepted fields, rejects with reasons, odd values (made-up messages)."""
 
 from citystreams.functions import decoders
 from tests.helpers import messages

@@ -1,4 +1,7 @@
-"""Hand-worked traffic and air cases run end to end through the jobs."""
+"""Hand-worked traffic and air cases run end to end through the jobs.
+
+All readings, catalogue lines and stations here are made up for the test.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""First-match lookups and station assignment."""
+"""First-match lookups and station assignment (made-up catalogue lines)."""
 
 from pyspark.sql import functions as F
 
