@@ -17,6 +17,8 @@ def normal(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        return normal(value.asDict())
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, (list, tuple)):
