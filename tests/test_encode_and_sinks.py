@@ -94,3 +94,20 @@ def test_fanout_gives_every_sink_every_row(spark, scratch):
     fanout.publish(lines, fanout.parse_sink_list("elastic,file,kafka"),
                    {n: recorder(n) for n in fanout.SINKS})
     assert got == {"elastic": 3, "file": 3, "kafka": 3}
+
+
+def test_resend_report_matches_brute_force(spark):
+    import datetime as dt
+    from collections import Counter
+
+    from citystreams.plans import quality
+    from citystreams.sources import topics
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up records: "a" re-sent twice, "b" once, one overlapping re-read of "a".
+    rows = [(0, 1, "a", t0), (0, 2, "b", t0), (0, 3, "a", t0 + dt.timedelta(seconds=30)),
+            (0, 3, "a", t0 + dt.timedelta(seconds=30)), (1, 1, "a", t0 + dt.timedelta(seconds=90)),
+            (1, 2, None, t0), (1, 3, None, t0)]
+    frame = topics.distinct_records(spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, value string, arrival_ts timestamp"))
+    got = {r["value"]: (r["records"], r["span_seconds"]) for r in quality.resent_messages(frame, "t").collect()}
+    records = Counter(v for (_, _, v, _) in set(rows) if v is not None)
+    assert got == {v: (n, 90.0) for v, n in records.items() if n > 1}
