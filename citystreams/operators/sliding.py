@@ -29,11 +29,14 @@ from pyspark.sql import functions as F
 MICROS = 1_000_000
 
 
-def bucket_index(ts: Column, slide_s: int, offset_us: int = 0) -> Column:
-    """``floor((t + offset) / slide)`` in exact integer arithmetic."""
-    slide_us = slide_s * MICROS
+def bucket_index(ts: Column, slide_s, offset_us: int = 0) -> Column:
+    """``floor((t + offset) / slide)`` in exact integer arithmetic.
+
+    ``slide_s`` is a number of seconds or a column of them.
+    """
+    slide_us = (slide_s if isinstance(slide_s, Column) else F.lit(slide_s)).cast("bigint") * MICROS
     t = F.unix_micros(ts) + F.lit(offset_us)
-    return ((t - F.pmod(t, F.lit(slide_us))) / F.lit(slide_us)).cast("bigint")
+    return ((t - F.pmod(t, slide_us)) / slide_us).cast("bigint")
 
 
 def step_sums(rows: DataFrame, keys: list[str], lo: Column, hi: Column, measures: list[str],
@@ -100,24 +103,32 @@ def window_totals(buckets: DataFrame, keys: list[str], measures: list[str],
     return step_sums(buckets, keys, F.col("_b") + 1, F.col("_b") + n, measures, block)
 
 
-def integer_mean_spans(readings: DataFrame, keys: list[str], size_s: int = 300, slide_s: int = 10,
+def integer_mean_spans(readings: DataFrame, keys: list[str], size_s: int = 300, slide_s=10,
                        block: int = 3600, ts_col: str = "arrival_ts",
                        value_col: str = "intensity") -> DataFrame:
     """Spans of window indexes (``_from``, ``_to``) with one integer mean.
 
-    Window ``m`` ends at ``m * slide_s`` seconds; see ``sliding_integer_mean``.
+    Window ``m`` ends at ``m * slide`` seconds; see ``sliding_integer_mean``.
+    ``slide_s`` may be a column, so that feeds with different slides share
+    one pass; the result then carries ``_slide`` (seconds) per row.
     """
-    if size_s % slide_s:
-        raise ValueError("the window size must be a multiple of the slide")
+    if isinstance(slide_s, Column):
+        slide = slide_s.cast("bigint")
+    else:
+        if size_s % slide_s:
+            raise ValueError("the window size must be a multiple of the slide")
+        slide = F.lit(slide_s).cast("bigint")
     buckets = (readings
-               .select(*keys, bucket_index(F.col(ts_col), slide_s).alias("_b"), value_col)
-               .groupBy(*keys, "_b")
+               .select(*keys, slide.alias("_slide"), bucket_index(F.col(ts_col), slide).alias("_b"), value_col)
+               .groupBy(*keys, "_slide", "_b")
                .agg(F.sum(F.coalesce(F.col(value_col), F.lit(0))).cast("bigint").alias("_sum"),
                     F.count(F.lit(1)).alias("_rows"),
                     F.count(value_col).alias("_valued")))
-    totals = window_totals(buckets, keys, ["_sum", "_rows", "_valued"], size_s // slide_s, block)
+    windows = F.lit(size_s).cast("bigint") / F.col("_slide")
+    totals = step_sums(buckets, [*keys, "_slide"], F.col("_b") + 1, F.col("_b") + windows.cast("bigint"),
+                       ["_sum", "_rows", "_valued"], block)
     return totals.where(F.col("_valued") > 0).select(
-        *keys, "_from", "_to", F.expr("_sum div _rows").cast("double").alias("mean"))
+        *keys, "_slide", "_from", "_to", F.expr("_sum div _rows").cast("double").alias("mean"))
 
 
 def sliding_integer_mean(readings: DataFrame, keys: list[str], size_s: int = 300,
@@ -132,7 +143,7 @@ def sliding_integer_mean(readings: DataFrame, keys: list[str], size_s: int = 300
     """
     spans = integer_mean_spans(readings, keys, size_s, slide_s, block, ts_col, value_col)
     return explode_spans(spans).select(
-        *keys, F.timestamp_micros(F.col("_m") * (slide_s * MICROS)).alias("window_end"), "mean")
+        *keys, F.timestamp_micros(F.col("_m") * F.col("_slide") * MICROS).alias("window_end"), "mean")
 
 
 def average_windows(buckets: DataFrame, keys: list[str], size_s: int, slide_s: int,

@@ -55,17 +55,32 @@ def parse_intensity(traffic: DataFrame) -> DataFrame:
 
 # --- sensor and station means ---------------------------------------------
 
+def feed_slide(urban_slide_s: int = URBAN_SLIDE_S, interurban_slide_s: int = INTERURBAN_SLIDE_S):
+    """Slide of each reading's feed, in seconds."""
+    return F.when(F.col("feed") == URBAN, F.lit(urban_slide_s)).otherwise(F.lit(interurban_slide_s))
+
+
+def sensor_mean_spans(intensities: DataFrame, extra_keys: list[str] | None = None,
+                      window_s: int = WINDOW_S, urban_slide_s: int = URBAN_SLIDE_S,
+                      interurban_slide_s: int = INTERURBAN_SLIDE_S) -> DataFrame:
+    """Spans of equal sliding means for both feeds in one pass, each with its
+    feed's slide (``_slide``)."""
+    for slide in (urban_slide_s, interurban_slide_s):
+        if window_s % slide:
+            raise ValueError("the window size must be a multiple of the slide")
+    keys = ["feed", "codigo", *(extra_keys or [])]
+    return sliding.integer_mean_spans(intensities, keys, window_s,
+                                      feed_slide(urban_slide_s, interurban_slide_s))
+
+
 def sensor_means(intensities: DataFrame, extra_keys: list[str] | None = None,
                  window_s: int = WINDOW_S, urban_slide_s: int = URBAN_SLIDE_S,
                  interurban_slide_s: int = INTERURBAN_SLIDE_S) -> DataFrame:
-    """Sliding integer means of both feeds, unioned (feed, codigo, window_end, mean)."""
-    keys = ["codigo", *(extra_keys or [])]
-    parts = []
-    for feed, slide in ((URBAN, urban_slide_s), (INTERURBAN, interurban_slide_s)):
-        rows = intensities.where(F.col("feed") == feed)
-        means = sliding.sliding_integer_mean(rows, keys, window_s, slide)
-        parts.append(means.select(F.lit(feed).alias("feed"), *keys, "window_end", "mean"))
-    return parts[0].unionByName(parts[1])
+    """Sliding integer means of both feeds (feed, codigo, window_end, mean)."""
+    spans = sensor_mean_spans(intensities, extra_keys, window_s, urban_slide_s, interurban_slide_s)
+    return sliding.explode_spans(spans).select(
+        "feed", "codigo", *(extra_keys or []),
+        F.timestamp_micros(F.col("_m") * F.col("_slide") * sliding.MICROS).alias("window_end"), "mean")
 
 
 def station_means(tagged_means: DataFrame, window_s: int = WINDOW_S,
@@ -78,33 +93,31 @@ def station_means(tagged_means: DataFrame, window_s: int = WINDOW_S,
     return sliding.sliding_average(tagged_means, ["estacion"], window_s, slide_s)
 
 
-def station_means_from_spans(spans_by_slide: list[tuple[int, DataFrame]], window_s: int = WINDOW_S,
+def station_means_from_spans(spans: DataFrame, window_s: int = WINDOW_S,
                              slide_s: int = STATION_SLIDE_S, block: int = 3600) -> DataFrame:
     """Station means straight from sensor-mean spans, without one row per
     sensor and second.
 
-    ``spans_by_slide`` pairs each feed's slide (seconds) with its spans
-    (``estacion``, ``_from``, ``_to`` window indexes, ``mean``).  Per station,
-    the spans are summed as step functions (sum of means, number of sensors)
-    and only then spread over the window ends, so the rows grow with stations
-    times seconds, not sensors times seconds.  The span events are combined
-    per station and second before the running sum, so a station with a third
-    of all sensors still sorts at most two events per second.  Each sensor
-    mean is timed at its window end minus 1 microsecond.
+    ``spans`` has ``feed``, ``estacion``, ``_slide`` (the feed's slide in
+    seconds), ``_from`` / ``_to`` window indexes and ``mean``.  Per station
+    and feed, the spans are summed as step functions (sum of means, number of
+    sensors) and only then spread over the window ends, so the rows grow with
+    stations times seconds, not sensors times seconds.  The span events are
+    combined per station and position before the running sum, so a station
+    with a third of all sensors still sorts at most two events per position.
+    Each sensor mean is timed at its window end minus 1 microsecond.
     """
-    per_end = []
-    for feed_slide, spans in spans_by_slide:
-        stepped = sliding.step_sums(
-            spans.select("estacion", "_from", "_to", F.col("mean").alias("_total"),
-                         F.lit(1).cast("bigint").alias("_n")),
-            ["estacion"], F.col("_from"), F.col("_to"), ["_total", "_n"], block, combine=True)
-        ends = sliding.explode_spans(stepped.where(F.col("_n") > 0))
-        per_end.append(ends.select("estacion", (F.col("_m") * feed_slide).alias("_e"), "_total", "_n"))
+    stepped = sliding.step_sums(
+        spans.select("feed", "estacion", "_slide", "_from", "_to", F.col("mean").alias("_total"),
+                     F.lit(1).cast("bigint").alias("_n")),
+        ["feed", "estacion", "_slide"], F.col("_from"), F.col("_to"), ["_total", "_n"], block,
+        combine=True)
+    ends = sliding.explode_spans(stepped.where(F.col("_n") > 0))
     slide_us = slide_s * sliding.MICROS
-    buckets = (per_end[0].unionByName(per_end[1]) if len(per_end) > 1 else per_end[0])
-    buckets = (buckets
+    buckets = (ends
                .select("estacion", "_total", "_n",
-                       F.floor((F.col("_e") * sliding.MICROS - 1) / slide_us).cast("bigint").alias("_b"))
+                       F.floor((F.col("_m") * F.col("_slide") * sliding.MICROS - 1) / slide_us)
+                       .cast("bigint").alias("_b"))
                .groupBy("estacion", "_b").agg(F.sum("_total").alias("_total"), F.sum("_n").alias("_n")))
     return sliding.average_windows(buckets, ["estacion"], window_s, slide_s, block)
 
@@ -182,22 +195,18 @@ class AirJob:
     def intensities(self) -> DataFrame:
         return parse_intensity(self.tables.traffic_records())
 
-    def mapped_sensor_spans(self) -> list[tuple[str, int, DataFrame]]:
-        """Per feed: its slide and the spans of mapped sensors' means."""
+    def mapped_sensor_spans(self) -> DataFrame:
+        """Spans of the sliding means of sensors near a station, both feeds."""
         tagged = mapped_intensities(self.intensities(), self.tables.proximity_lines(), self.band)
-        return [(feed, slide, sliding.integer_mean_spans(tagged.where(F.col("feed") == feed),
-                                                         ["codigo", "estacion"], WINDOW_S, slide))
-                for feed, slide in ((URBAN, URBAN_SLIDE_S), (INTERURBAN, INTERURBAN_SLIDE_S))]
+        return sensor_mean_spans(tagged, ["estacion"])
 
     def mapped_sensor_means(self) -> DataFrame:
-        parts = [sliding.explode_spans(spans).select(
-                     F.lit(feed).alias("feed"), "codigo", "estacion",
-                     F.timestamp_micros(F.col("_m") * (slide * sliding.MICROS)).alias("window_end"), "mean")
-                 for feed, slide, spans in self.mapped_sensor_spans()]
-        return parts[0].unionByName(parts[1])
+        return sliding.explode_spans(self.mapped_sensor_spans()).select(
+            "feed", "codigo", "estacion",
+            F.timestamp_micros(F.col("_m") * F.col("_slide") * sliding.MICROS).alias("window_end"), "mean")
 
     def station_means(self) -> DataFrame:
-        return station_means_from_spans([(slide, spans) for _, slide, spans in self.mapped_sensor_spans()])
+        return station_means_from_spans(self.mapped_sensor_spans())
 
     def air_records(self) -> DataFrame:
         return decoders.AIR.records(self.tables.messages(schemas.AIR_TOPIC))
