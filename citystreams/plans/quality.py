@@ -1,4 +1,4 @@
-"""Feed quality reports: re-sent messages and refused lookup lines.
+"""Feed quality reports: re-sent messages and station coverage.
 
 Producers re-send some messages (the same text at a new offset, usually within
 a minute and a half); the enrichment jobs count each copy, so the enriched
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citystreams import schemas
+from citystreams.plans import air
 from citystreams.plans.feeds import FeedTables
 
 
@@ -40,3 +41,36 @@ def resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = FeedTables(spark, data_dir)
     return reduce(DataFrame.unionByName,
                   [resent_messages(tables.messages(t), t) for t in schemas.TOPICS])
+
+
+def station_coverage(mapped_intensities: DataFrame, station_means: DataFrame,
+                     valid_air: DataFrame) -> DataFrame:
+    """Per station and hour: sensors heard, readings, traffic windows, air messages.
+
+    Tells a station whose nearby sensors are quiet (few readings) from one
+    whose sensors report but whose air messages find no mean.  Each part is
+    aggregated on its own (distinct sensors are counted from a partial
+    aggregate per sensor), then the three small results are joined.
+    """
+    hour = lambda c: F.date_trunc("hour", F.col(c)).alias("hour")
+    sensors = (mapped_intensities
+               .groupBy("estacion", hour("arrival_ts"), "feed", "codigo").agg(F.count(F.lit(1)).alias("_r"))
+               .groupBy("estacion", "hour")
+               .agg(F.count(F.lit(1)).alias("sensors_heard"), F.sum("_r").alias("readings")))
+    windows = (station_means.groupBy("estacion", hour("window_end"))
+               .agg(F.count(F.lit(1)).alias("traffic_windows")))
+    messages = (valid_air.groupBy(F.col("estacion"), hour("arrival_ts"))
+                .agg(F.count(F.lit(1)).alias("air_messages")))
+    joined = sensors.join(windows, ["estacion", "hour"], "full").join(messages, ["estacion", "hour"], "full")
+    return joined.select(
+        "estacion", "hour",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("sensors_heard", "readings", "traffic_windows", "air_messages")])
+
+
+def station_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage of every air station by traffic sensors and air messages, per hour."""
+    job = air.AirJob(FeedTables(spark, data_dir))
+    mapped = air.mapped_intensities(job.intensities(), job.tables.proximity_lines(), job.band)
+    valid = air.checked_air(job.air_records()).where(F.col("reason").isNull())
+    return station_coverage(mapped, job.station_means(), valid)

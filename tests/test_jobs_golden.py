@@ -119,3 +119,15 @@ def test_integer_mean_truncates_toward_zero_and_skips_blank_windows(spark, scrat
     assert {r["mean"] for r in means} == {-3.0}
     refused = air.air_job_rejects(spark, folder).collect()
     assert [r["reason"] for r in refused] == ["intensidad is not an integer"]
+
+
+def test_station_coverage_golden(spark, air_dir):
+    from citystreams.plans import quality
+    rows = {(r["estacion"], r["hour"].hour): r.asDict() for r in quality.station_coverage_report(spark, air_dir).collect()}
+    s1 = rows[("S1", 0)]
+    # U1 (three readings; its blank counts) and pm1 map to S1; U9 maps nowhere.
+    assert (s1["sensors_heard"], s1["readings"]) == (2, 4)
+    assert s1["air_messages"] == 2
+    assert s1["traffic_windows"] == air.station_sliding_mean(spark, air_dir).where("estacion = 'S1'").count()
+    s2 = rows[("S2", 0)]
+    assert (s2["sensors_heard"], s2["traffic_windows"], s2["air_messages"]) == (0, 0, 1)
