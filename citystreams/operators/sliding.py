@@ -16,9 +16,14 @@ A window of ``size`` seconds that slides every ``slide`` seconds ends at
 
 Only the output is materialised.  Step 3 is partitioned by key *and* time
 block (``block`` windows, each bucket copied into the at most
-``1 + n / block`` blocks its windows touch), so one key's long history is
-spread over many tasks and every group holds at most ``2 * (block + n)``
+``1 + ceil(n / block)`` blocks its windows touch), so one key's long history
+is spread over many tasks and every group holds at most ``2 * (block + n)``
 events, however much data a key sends.
+
+Steps 2 and 3 are ``step_sums``: a sum of step functions over integer
+positions.  Its spans can also be used without exploding them; the air job
+sums sensor-mean spans per station before it spreads station totals over
+the seconds.
 """
 
 from __future__ import annotations
