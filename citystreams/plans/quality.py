@@ -1,4 +1,4 @@
-"""Feed quality reports: re-sent messages and station coverage.
+"""Feed quality reports: re-sent messages, station coverage and sensor gaps.
 
 Producers re-send some messages (the same text at a new offset, usually within
 a minute and a half); the enrichment jobs count each copy, so the enriched
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citystreams import schemas
@@ -74,3 +74,36 @@ def station_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     mapped = air.mapped_intensities(job.intensities(), job.tables.proximity_lines(), job.band)
     valid = air.checked_air(job.air_records()).where(F.col("reason").isNull())
     return station_coverage(mapped, job.station_means(), valid)
+
+
+def silent_periods(readings: DataFrame, longer_than_s: int = air.WINDOW_S, block_s: int = 3600) -> DataFrame:
+    """Periods without an accepted reading longer than ``longer_than_s``.
+
+    Per (feed, codigo): the seconds with a reading are deduplicated (partial
+    aggregation, so a busy sensor is one row per second).  Gaps inside a time
+    block come from ``lag`` over the block's seconds; gaps that cross a block
+    boundary from each block's first and last second, one row per key and
+    block.  No group holds more than one block of seconds.
+    """
+    keys = ["feed", "codigo"]
+    seconds = (readings.select(*keys, (F.unix_micros("arrival_ts") / 1_000_000).cast("bigint").alias("_s"))
+               .withColumn("_blk", F.floor(F.col("_s") / block_s).cast("bigint"))
+               .distinct())
+    inside = Window.partitionBy(*keys, "_blk").orderBy("_s")
+    gaps_inside = (seconds.select(*keys, F.lag("_s").over(inside).alias("_from"), F.col("_s").alias("_to"))
+                   .where(F.col("_from").isNotNull()))
+    edges = seconds.groupBy(*keys, "_blk").agg(F.min("_s").alias("_first"), F.max("_s").alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_blk")
+    gaps_across = (edges.select(*keys, F.lag("_last").over(across).alias("_from"), F.col("_first").alias("_to"))
+                   .where(F.col("_from").isNotNull()))
+    gaps = gaps_inside.unionByName(gaps_across).where(F.col("_to") - F.col("_from") > longer_than_s)
+    return gaps.select(*keys, F.timestamp_seconds("_from").alias("last_reading"),
+                       F.timestamp_seconds("_to").alias("next_reading"),
+                       (F.col("_to") - F.col("_from")).alias("silent_seconds"))
+
+
+def sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per traffic sensor, the periods longer than one window without an
+    accepted reading, where its sliding means stop."""
+    job = air.AirJob(FeedTables(spark, data_dir))
+    return silent_periods(job.intensities())

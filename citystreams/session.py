@@ -6,13 +6,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: adaptive execution re-plans joins and
-# splits skewed partitions at run time; UTC keeps broker timestamps stable.
+# Settings the jobs are written for: adaptive execution re-plans joins,
+# splits skewed partitions and (also for the persisted rows of the sink
+# fan-out) coalesces small partitions at run time; UTC keeps broker
+# timestamps stable.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
