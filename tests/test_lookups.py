@@ -47,3 +47,22 @@ def test_station_assignment_ignores_case_and_takes_first_line(spark):
     assert got == {"U1": "S1", "pm1": "S1", "9012": "-1", "09012": "S2"}
     near = {r["codigo"]: r["estacion"] for r in lookups.assign_station(sensors, prox, "sum100").collect()}
     assert near["U1"] == "S2"
+
+
+def test_lookup_text_file_keeps_line_order_and_rejects_bad_lines(spark, tmp_path):
+    import json
+    path = tmp_path / "stations.json"
+    # Made-up station lines: a good one, a blank one, a pollutant entry lacking keys, broken JSON.
+    good = {"numero": "S1", "estacion": "Uno", "Xcoord": "1", "Ycoord": "2",
+            "contaminantes": [{"magnitud": "NO2", "numMagnitud": "08", "unidadMedida": "u", "tecnica": "t",
+                               "numTecnica": "38"}]}
+    bad_entry = dict(good, numero="S2", contaminantes=[{"magnitud": "NO2"}])
+    path.write_text("\n".join([json.dumps(good), "  ", json.dumps(bad_entry), '{"numero":']) + "\n",
+                    encoding="utf-8")
+    lines = catalogs.read_lookup_text(spark, str(path))
+    rows = catalogs.scan_station_catalog(lines).collect()
+    assert [(r["ordinal"], r["numero"]) for r in rows] == [(0, "S1")]
+    assert rows[0]["contaminantes"][0]["numTecnica"] == "38"
+    refused = {r["ordinal"]: r["reason"] for r in
+               catalogs.line_rejects(catalogs.checked_station_catalog(lines), "stations").collect()}
+    assert refused == {2: "an entry of contaminantes lacks a key", 3: "not valid JSON"}
