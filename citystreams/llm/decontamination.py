@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,35 +15,38 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Words that a shared passage has at least; a shorter item is one passage.
 SPAN = 10
 #: Words of a k-gram.
-GRAM = 5
+GRAM = 4
 
 
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def _hashes(words: str, length: int) -> Column:
-    """A hash for each run of ``length`` words; the column must not be null."""
-    return F.when(F.size(words) >= length, F.transform(
-        F.sequence(F.lit(1), F.size(words) - (length - 1)),
-        lambda at: F.xxhash64(F.slice(F.col(words), at, length)))).otherwise(F.array().cast("array<bigint>"))
+def _over_runs(rows: DataFrame, column: str, length: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace each element by the combination of ``length`` elements from it
+    on, doubling the combined length at each step."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        later = F.slice(column, F.lit(1 + step), F.greatest(F.size(column) - step, F.lit(0)))
+        rows = rows.withColumn(column, F.zip_with(column, later, combine))
+        covered += step
+    return rows.withColumn(column, F.slice(column, F.lit(1), F.greatest(F.size(column) - (length - 1), F.lit(0))))
 
 
-def _fingerprints(rows: DataFrame, span: int) -> DataFrame:
-    """Add ``prints``: the smallest k-gram hash of each window of ``span``
-    words. Equal windows have equal smallest hashes, so two texts that share
-    ``span`` words in a row share a fingerprint."""
-    gram = min(GRAM, span)
-    width = span - gram + 1
-    rows = rows.withColumn("grams", _hashes("words", gram))
-    smallest = F.col("grams") if width == 1 else F.when(F.size("grams") >= width, F.transform(
-        F.sequence(F.lit(1), F.size("grams") - (width - 1)),
-        lambda at: F.array_min(F.slice("grams", at, width)))).otherwise(F.array().cast("array<bigint>"))
-    return rows.withColumn("prints", F.array_distinct(smallest)).drop("grams")
+def _hashes(rows: DataFrame, name: str, length: int, span: int) -> DataFrame:
+    """Add a hash, told apart by ``span``, for each run of ``length`` words."""
+    rows = rows.withColumn(name, F.transform("words", lambda word: F.xxhash64(word, F.lit(span))))
+    return _over_runs(rows, name, length, lambda a, b: F.xxhash64(a, b))
 
 
-def _with_span(prints: Column, span: int) -> Column:
-    return F.transform(prints, lambda x: F.struct(x.alias("print"), F.lit(span).alias("span")))
+def _fingerprints(rows: DataFrame, name: str, span: int) -> DataFrame:
+    """Add the smallest k-gram hash of each window of ``span`` words. Equal
+    windows have equal smallest hashes, so two texts that share ``span`` words
+    in a row share a fingerprint."""
+    gram = min(GRAM, span)
+    rows = _over_runs(_hashes(rows, name, gram, span), name, span - gram + 1, lambda a, b: F.least(a, b))
+    return rows.withColumn(name, F.array_distinct(name))
 
 
 def shared_passages(docs: DataFrame, items: DataFrame, span: int = SPAN) -> tuple[DataFrame, DataFrame]:
@@ -58,31 +63,31 @@ def shared_passages(docs: DataFrame, items: DataFrame, span: int = SPAN) -> tupl
     has no words. Rows that repeat a doc_id count as one document with the
     matches of all."""
     passages = stored(
-        items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+        items.select("item_id", words_of(F.col("text")).alias("words"))
         .withColumn("span", F.least(F.size("words"), F.lit(span))), "items")
     # At most ``span`` values; an empty item table runs through the same plan.
-    spans = sorted(row.span for row in passages.select("span").distinct().collect()) or [span]
+    spans = sorted({row.span for row in passages.select("span").distinct().collect()} - {0}) or [span]
     texts = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-    split = texts.select("row", "doc_id", words_of(F.col("text")).alias("words"))
+    split = texts.select("row", "doc_id", words_of(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
+    # Outer explodes: an inner one adds a filter that repeats the hashing.
     prints, windows = None, None
     for length in spans:
         own = passages.where(F.col("span") == length)
-        found = _fingerprints(own, length).select(F.explode("prints").alias("print"), F.lit(length).alias("span"))
+        found = _fingerprints(own, "prints", length).select(F.explode_outer("prints").alias("print"))
         prints = found if prints is None else prints.union(found)
-        found = own.select("item_id", F.explode(_hashes("words", length)).alias("window"), F.lit(length).alias("span"))
+        found = _hashes(own, "windows", length, length).select("item_id", F.explode_outer("windows").alias("window"))
         windows = found if windows is None else windows.union(found)
     prints = stored(prints.distinct(), "item-prints")
     windows = stored(windows.distinct(), "item-windows")
 
     dealt = split
     for length in spans:
-        dealt = _fingerprints(dealt, length).withColumnRenamed("prints", f"prints_{length}")
-    both = [_with_span(F.col(f"prints_{length}"), length) for length in spans]
-    seen = dealt.select("row", "doc_id", F.size("words").alias("n_words"),
-                        F.explode_outer(F.concat(*both) if len(both) > 1 else both[0]).alias("p"))
-    seen = seen.select("row", "doc_id", "n_words", F.col("p.print").alias("print"), F.col("p.span").alias("span"))
+        dealt = _fingerprints(dealt, f"prints_{length}", length)
+    # n_words stands before the explode, which would copy whole word lists else.
+    seen = dealt.select("row", "doc_id", "n_words", F.explode_outer(
+        F.concat(*(f"prints_{length}" for length in spans))).alias("print"))
     marked = stored(
-        seen.join(prints.withColumn("hit", F.lit(True)), ["print", "span"], "left")
+        seen.join(prints.withColumn("hit", F.lit(True)), "print", "left")
         .groupBy("row", "doc_id", "n_words").agg(F.max("hit").alias("hit")), "document-prints")
 
     suspects = marked.where("hit").select("doc_id").distinct()
@@ -90,8 +95,8 @@ def shared_passages(docs: DataFrame, items: DataFrame, span: int = SPAN) -> tupl
         "doc_id", words_of(F.col("text")).alias("words"))
     matches = None
     for length in spans:
-        found = words.select("doc_id", F.posexplode(_hashes("words", length)).alias("start", "window")).join(
-            windows.where(F.col("span") == length), "window").select(
+        found = _hashes(words, "windows", length, length).select(
+            "doc_id", F.posexplode_outer("windows").alias("start", "window")).join(windows, "window").select(
             "doc_id", "item_id", "start", F.lit(length).alias("length"))
         matches = found if matches is None else matches.union(found)
     return marked.select("doc_id", F.col("n_words").cast("long").alias("n_words")), matches.distinct()

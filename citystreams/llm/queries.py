@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystreams.llm import content_sort, decontamination, secret_scan
+from citystreams.llm import content_sort, decontamination, packing, quality, secret_scan, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +36,31 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s.kind != secret_scan.BARE[0])), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s.live)).cast("long").alias("n_live"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens, packed into sequences of 2048."""
+    pieces = packing.pack_documents(
+        _table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents in eight shards of near equal bytes."""
+    placed = sharding.shard_documents(_table(spark, data_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def fold_of(folds: int):
+    return F.pmod(F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")), F.lit(folds))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document; one third of the ids is held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(fold_of(3) != 1)
+    model = quality.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return quality.with_score(docs, model).select(
+        "doc_id", (fold_of(3) == 1).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
