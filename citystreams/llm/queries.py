@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystreams.llm import content_sort, decontamination, packing, quality, secret_scan, sharding
+from citystreams.llm import content_sort, decontamination, ngram_jaccard, packing, quality, secret_scan, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.with_score(docs, model).select(
         "doc_id", (fold_of(3) == 1).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their word shingles."""
+    return ngram_jaccard.similar_documents(_table(spark, data_dir, "documents"))
