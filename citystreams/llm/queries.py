@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystreams.llm import content_sort, decontamination, ngram_jaccard, packing, quality, secret_scan, sharding
+from citystreams.llm import content_sort, decontamination, ngram_jaccard, packing, quality, secret_scan, sharding, suffix_tree
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their word shingles."""
     return ngram_jaccard.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every text; one fifth of the ids is held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scores = suffix_tree.score_documents(docs, docs.where(fold_of(5) != 1))
+    return scores.select("doc_id", (fold_of(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
