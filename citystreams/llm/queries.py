@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystreams.llm import content_sort, decontamination, ngram_jaccard, packing, quality, secret_scan, sharding, suffix_tree
+from citystreams.llm import content_sort, decontamination, ngram_jaccard, packing, quality, secret_scan, sharding, suffix_tree, warc
+from citystreams.llm.storage import shared_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +78,10 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = suffix_tree.score_documents(docs, docs.where(fold_of(5) != 1))
     return scores.select("doc_id", (fold_of(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back from them."""
+    folder = shared_path(spark, "archive")
+    warc.write_archive(_table(spark, data_dir, "pages"), folder)
+    return warc.page_records(warc.read_archive(spark, folder))
