@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystreams.llm import content_sort, decontamination, ngram_jaccard, packing, quality, secret_scan, sharding, suffix_tree, warc
+from citystreams.llm import (
+    content_sort, decontamination, main_text, ngram_jaccard, packing, quality, secret_scan, sharding, suffix_tree, warc)
 from citystreams.llm.storage import shared_path
 
 
@@ -85,3 +86,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = shared_path(spark, "archive")
     warc.write_archive(_table(spark, data_dir, "pages"), folder)
     return warc.page_records(warc.read_archive(spark, folder))
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, data_dir, "pages")
+    return main_text.main_texts(pages, main_text.train(pages)).withColumn("n_chars", F.char_length("text").cast("long"))
