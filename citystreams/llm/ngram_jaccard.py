@@ -77,12 +77,11 @@ def _column_blocks(docs: DataFrame, words: int, bits: int) -> DataFrame:
         # Common columns travel once, marked by a row number past the last.
         rows[common] = len(sets)
         columns, rows = columns[~common | new], rows[~common | new]
-        edges = np.searchsorted(columns >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64)) if bits else [0, len(columns)]
-        none, out = b"", []
-        for block in range(1 << bits):
-            part = slice(edges[block], edges[block + 1])
-            mine = block == turn % (1 << bits)
-            out.append((block, own.tobytes(), sizes.tobytes() if mine else none, local.tobytes() if mine else none,
+        parts, out = dict(_slices(columns, bits)), []
+        mine = turn % (1 << bits)  # the block whose row carries the sums of this batch
+        for block in sorted({mine, *parts}):
+            part = parts.get(block, slice(0, 0))
+            out.append((block, own.tobytes(), sizes.tobytes() if block == mine else b"", local.tobytes() if block == mine else b"",
                         rows[part].tobytes(), columns[part].astype(np.uint32).tobytes()))
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] + [pa.binary()] * 5)],
@@ -107,8 +106,17 @@ def _column_blocks(docs: DataFrame, words: int, bits: int) -> DataFrame:
         blocks, "block long, keys binary, sizes binary, local binary, rows binary, columns binary")
 
 
-def _shared_in_block(block: pa.Table) -> pa.Table:
-    """Per set, how many of its shingles in this block other sets hold too."""
+def _slices(ordered: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """The parts of sorted 64-bit hashes that have equal leading bits."""
+    first = (ordered >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(ordered), np.int64)
+    starts = np.flatnonzero(np.r_[True, first[1:] != first[:-1]]) if len(first) else []
+    for start, end in zip(starts, [*starts[1:], len(first)]):
+        yield int(first[start]), slice(start, end)
+
+
+def _shared_in_block(block: pa.Table, bits: int) -> pa.Table:
+    """How many of each set's shingles in this block other sets hold too,
+    packed into one row for each bucket of sets."""
     keys, columns, owners, shared, sizes = [], [], [], [], []
     first = 0
     for row in block.to_pylist():
@@ -132,7 +140,21 @@ def _shared_in_block(block: pa.Table) -> pa.Table:
         several |= np.minimum.reduceat(owners, starts) < 0
         several = np.repeat(several, np.diff(np.r_[starts, len(columns)]))
         shared = shared + np.bincount(owners[several & (owners >= 0)], minlength=len(keys))
-    return pa.table({"key": keys, "shared": shared.astype(np.int64), "n": sizes})
+    told = (shared > 0) | (sizes > 0)
+    sets, at = np.unique(keys[told].view(np.uint64), return_inverse=True)
+    shared = np.bincount(at, shared[told], len(sets)).astype(np.int64)
+    sizes = np.bincount(at, sizes[told], len(sets)).astype(np.int64)
+    rows = [{"bucket": bucket, "keys": sets[part].tobytes(), "shared": shared[part].tobytes(), "sizes": sizes[part].tobytes()}
+            for bucket, part in _slices(sets, bits)]
+    return pa.Table.from_pylist(rows, pa.schema(
+        [("bucket", pa.int64()), ("keys", pa.binary()), ("shared", pa.binary()), ("sizes", pa.binary())]))
+
+
+def _live_sets(bucket: pa.Table, percent: int) -> pa.Table:
+    """The sets that share enough of their shingles to have a partner."""
+    keys, shared, sizes = (np.frombuffer(b"".join(bucket.column(name).to_pylist()), np.int64) for name in ("keys", "shared", "sizes"))
+    keys, at = np.unique(keys, return_inverse=True)
+    return pa.table({"key": keys[100 * np.bincount(at, shared) >= percent * np.bincount(at, sizes)]})
 
 
 def _links(percent: int):
@@ -189,9 +211,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     total = profiles.agg(F.sum("n")).first()[0] or 0
     bits = min(31, (total // BLOCK).bit_length())
     shared = _column_blocks(docs, words, bits).groupBy("block").applyInArrow(
-        _shared_in_block, "key long, shared long, n long")
-    live = shared.groupBy("key").agg(F.sum("shared").alias("shared"), F.sum("n").alias("n")).where(
-        F.col("shared") * 100 >= F.col("n") * percent).select("key")
+        lambda block: _shared_in_block(block, bits), "bucket long, keys binary, shared binary, sizes binary")
+    live = shared.groupBy("bucket").applyInArrow(lambda bucket: _live_sets(bucket, percent), "key long")
     heads = stored(members.where("doc_id = head").join(live, "key").select("doc_id", "n").distinct(), "shingle-live")
     ids = heads.select("doc_id").distinct()
     if heads.count() <= BROADCAST_IDS:
