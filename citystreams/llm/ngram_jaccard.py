@@ -24,7 +24,7 @@ WORDS = 5
 #: Per cent of the union that two similar documents share.
 PERCENT = 75
 #: Shingles that a column block holds on average, and that a task gathers.
-BLOCK = 4_000_000
+BLOCK = 2_000_000
 #: Documents and shingles in one side of a product.
 SIDE_DOCS, SIDE_SHINGLES = 256, 1_000_000
 #: Documents whose ids are broadcast at most; more are joined by shuffle.

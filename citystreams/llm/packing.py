@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,21 +17,29 @@ SEQUENCE = 2048
 #: UTF-8 bytes of text that one packing group holds on average.
 GROUP_BYTES = 4_000_000
 #: Distinct words whose token ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
+#: A full stop or comma after a plain letter or digit ends the word there.
+WORD_END = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s|\Z)")
 
 
 class WordTokens:
-    """Token ids of texts, word by word, for tokenizers that never join text
-    across white space. Ids are little-endian unsigned 32-bit."""
+    """Token ids of texts, word by word, for lower-casing tokenizers that never
+    join text across white space or letters with punctuation. Ids are
+    little-endian unsigned 32-bit."""
 
     def __init__(self, path: str, end_id: int):
+        # Each worker has one core: threads of the library would only contend.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.array([end_id], "<u4").tobytes()
         self.known: dict[bytes, bytes] = {}
 
     def ids(self, text: str) -> bytes:
-        words = text.encode().split()
+        raw = text.encode()
+        if b"<|" not in raw:  # special tokens are spelt in one case only
+            raw = WORD_END.sub(rb" \1", raw.lower())
+        words = raw.split()
         new = list(set(words).difference(self.known))
         if new:
             if len(self.known) + len(new) > KNOWN_WORDS:
@@ -39,6 +50,12 @@ class WordTokens:
         return b"".join(map(self.known.__getitem__, words)) + self.end
 
 
+@functools.lru_cache(maxsize=1)
+def _word_tokens(path: str, end_id: int) -> WordTokens:
+    """One tokenizer for all tasks of a worker process."""
+    return WordTokens(path, end_id)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, sequence: int = SEQUENCE) -> DataFrame:
     """Tokenise every document, add ``end_id`` and cut it at each ``sequence``
     tokens: doc_id, start, length, doc_tokens, ids (binary, 4 bytes an id)."""
@@ -48,7 +65,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, sequence
         T.StructField("doc_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_path, end_id)
+        tokens = _word_tokens(tokenizer_path, end_id)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
