@@ -14,20 +14,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse(value: Column) -> Column:
-    """VARIANT of the text, or NULL when it is not one valid JSON document."""
-    return F.try_parse_json(value)
+_END = "~end~"
 
 
 def parsed_once(frame: DataFrame, value_col: str, keep: list[str], name: str = "_v") -> DataFrame:
-    """``frame`` with the VARIANT of ``value_col`` as column ``name``.
+    """``frame`` with the VARIANT of ``value_col`` as column ``name``, or NULL
+    where the text is not exactly one valid JSON document.
+
+    The parser ignores what follows a document, so the text is parsed as the
+    first element of a list that a marker closes.
 
     The variant comes out of a one-element generator.  A filter on fields
     read from it then stays above the generator, and each message is parsed
     exactly once; a plain projection would let the optimizer copy the parse
     into every predicate that reads a field.
     """
-    return frame.select(*keep, F.explode(F.array(parse(F.col(value_col)))).alias(name))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(f',"{_END}"]')))
+    once = frame.select(*keep, F.explode(F.array(listed)).alias(name))
+    closed = (F.try_variant_get(name, "$[1]", "string") == _END) & F.variant_get(name, "$[2]", "variant").isNull()
+    return once.withColumn(name, F.when(closed, F.variant_get(name, "$[0]", "variant")))
 
 
 def node(v: Column, path: str) -> Column:

@@ -1,6 +1,11 @@
 """Decoders: accepted fields, rejects with reasons, odd values (made-up messages)."""
 
+import json
+
+from pyspark.sql import functions as F
+
 from citystreams.functions import decoders
+from citystreams.functions.readings import intensity_problem
 from tests.helpers import messages
 
 URBAN = {"descripcion": "north", "codigo": "U1", "nivelServicio": "0", "intensidad": "100",
@@ -72,3 +77,16 @@ def test_air_hours_keep_message_order(spark):
     assert [h["hora"] for h in rows[0]["listaHoras"]] == ["05", "02"]
     assert rows[1]["listaHoras"] == []
     assert decoders.AIR.rejects(frame).count() == 1
+
+
+def test_text_after_the_message_is_refused(spark):
+    good = json.dumps(BIKE)
+    values = [good, f"  {good} ", good + " xyz", good + good, good + "}", f'{good},"~end~"', f"{good}],[{good}", ""]
+    frame = messages(spark, values)
+    assert decoders.BIKE.decode(frame).count() == 2
+    assert {r["kafka_offset"] for r in decoders.BIKE.rejects(frame).collect()} == set(range(2, len(values)))
+
+
+def test_line_break_after_an_intensity_is_refused(spark):
+    row = spark.createDataFrame([("7\n",), ("7",)], "i string").select(intensity_problem(F.col("i"))).collect()
+    assert [r[0] for r in row] == ["intensidad is not an integer", None]
