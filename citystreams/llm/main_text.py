@@ -52,8 +52,7 @@ def blocks_of(page: str) -> list[Block]:
         if text:
             words = text.count(" ") + 1
             features = {name for _, names in stack for name in names}
-            features |= {f"parent{stack[-1][0]}" if stack else "parent", f"words{min(5, words.bit_length())}",
-                         "linked" if 2 * linked > len(text) else "unlinked", "sentence" if text[-1] in ".!?\"”" else "phrase"}
+            features |= {f"words{min(5, words.bit_length())}", "linked" if 2 * linked > len(text) else "unlinked", "sentence" if text[-1] in ".!?\"”" else "phrase"}
             found.append(Block(text, features))
         parts.clear()
         linked = 0
@@ -108,19 +107,23 @@ def _buckets(features: set[str]) -> list[int]:
 
 def _variants(blocks: list[Block], labels: list[int], times: int, seed: int) -> Iterator[tuple[list[set[str]], list[int]]]:
     """The page as it is and in other layouts: its containers get other usual
-    names, and some of its boilerplate moves into the article."""
+    names, some of its boilerplate moves into the article, and prose like the
+    article's follows it in boilerplate, as readers' comments do."""
     yield [b.features for b in blocks], labels
     draw = random.Random(seed)
     for _ in range(times):
-        content, out = draw.choice(CONTENT), []
-        for block, label in zip(blocks, labels):
-            features = block.features.difference(CONTENT, BOILERPLATE)
+        content, share, out = draw.choice(CONTENT), draw.choice((0.3, 1.0)), []
+        prose = draw.choices([b for b, label in zip(blocks, labels) if label], k=draw.randrange(4))
+        own = labels + [0] * len(prose)
+        for block, label in zip(blocks + prose, own):
+            others = sorted(block.features.difference(CONTENT, BOILERPLATE))
+            features = {f for f in others if draw.random() < share}  # names must tell enough alone and against the rest
             if label or draw.random() < 0.4:
                 features.add(content)
             if not label:
-                features.add(draw.choice(BOILERPLATE))
+                features.update(draw.sample(BOILERPLATE, 2))
             out.append(features)
-        yield out, labels
+        yield out, own
 
 
 @dataclass
@@ -152,7 +155,7 @@ def _log_add(a: float, b: float) -> float:
     return max(a, b) + math.log1p(math.exp(-abs(a - b)))
 
 
-def fit(pages: list[tuple[list[list[int]], list[int]]], rounds: int = 12, rate: float = 0.3) -> Field:
+def fit(pages: list[tuple[list[list[int]], list[int]]], rounds: int = 15, rate: float = 0.5) -> Field:
     """Maximise the likelihood of the labels by adaptive gradient steps."""
     field = Field(np.zeros(WEIGHTS), [[0.0, 0.0], [0.0, 0.0]])
     squares, move_squares = np.full(WEIGHTS, 1e-6), [[1e-6, 1e-6], [1e-6, 1e-6]]
@@ -177,11 +180,12 @@ def fit(pages: list[tuple[list[list[int]], list[int]]], rounds: int = 12, rate:
                     slope = sum((labels[i - 1] == a and labels[i] == b) - math.exp(
                         ahead[i - 1][a] + field.moves[a][b] + own[i] * b + behind[i][b] - total) for i in range(1, n))
                     move_squares[a][b] += slope * slope
-                    field.moves[a][b] += rate * slope / math.sqrt(move_squares[a][b])
+                    # Bounded, so that neighbours sway a block but do not overrule its own markup.
+                    field.moves[a][b] = max(-1.0, min(1.0, field.moves[a][b] + rate * slope / math.sqrt(move_squares[a][b])))
     return field
 
 
-def train(pages: DataFrame, most: int = PAGES, variants: int = 3) -> Field:
+def train(pages: DataFrame, most: int = PAGES, variants: int = 8) -> Field:
     """Train on at most ``most`` pages whose own markup labels their blocks
     (an ``article`` or ``main`` element), picked by a hash of their html."""
 
