@@ -17,7 +17,7 @@ SEQUENCE = 2048
 #: UTF-8 bytes of text that one packing group holds on average.
 GROUP_BYTES = 4_000_000
 #: Distinct words whose token ids a worker remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 #: A full stop or comma after a plain letter or digit ends the word there.
 WORD_END = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s|\Z)")
 
