@@ -20,6 +20,8 @@ GROUP_BYTES = 4_000_000
 KNOWN_WORDS = 600_000
 #: A full stop or comma after a plain letter or digit ends the word there.
 WORD_END = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s|\Z)")
+#: Stands between words that are encoded together; it has a token of its own.
+MARK = "\x01"
 
 
 class WordTokens:
@@ -33,6 +35,7 @@ class WordTokens:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.end = np.array([end_id], "<u4").tobytes()
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
     def ids(self, text: str) -> bytes:
@@ -45,11 +48,24 @@ class WordTokens:
             if len(self.known) + len(new) > KNOWN_WORDS:
                 self.known.clear()
                 new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, words)) + self.end
 
 
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words in one string, and cut its ids at the marks."""
+        text = f" {MARK} ".join([w.decode() for w in words])
+        if text.count(MARK) >= len(words) or len(self.mark) != 1:  # a word holds the mark itself
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+            return
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids + self.mark, "<u4")
+        ends, packed, start = 4 * np.flatnonzero(ids == self.mark[0]), ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
+            self.known[word] = packed[start:end]
+            start = end + 4
+
+
 @functools.lru_cache(maxsize=1)
 def _word_tokens(path: str, end_id: int) -> WordTokens:
     """One tokenizer for all tasks of a worker process."""

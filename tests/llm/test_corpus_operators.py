@@ -103,7 +103,7 @@ def test_contexts_raise_held_out_likelihood(spark):
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ["It's fine, isn't it. OK!!, yes", None, "", "é. ñ, x", "<|endoftext|> a", " ".join(words(8, 5000)), "a.b c"]
+    texts = ["It's fine, isn't it. OK!!, yes", None, "", "é. ñ, x", "<|endoftext|> a", " ".join(words(8, 5000)), "a.b c", "odd\x01word \x01 !!\x01 end"]
     own, packed = Tokenizer.from_file(path), {}
     rows = packing.pack_documents(docs_of(spark, texts), path).collect()
     for row in sorted(rows, key=lambda r: (r.doc_id, r.start)):
