@@ -7,12 +7,12 @@ and then joined with an equi-join.  No broadcast is forced: Catalyst
 broadcasts the reduced side when its estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold``, adaptive execution re-checks the
 actual size at run time, and larger catalogues fall back to a shuffle join
-whose skewed partitions adaptive execution splits.
+whose skewed partitions adaptive execution splits (see ``_same_keys``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citystreams import schemas
@@ -34,6 +34,20 @@ def first_by_ordinal(rows: DataFrame, keys: list[str], fields: list[str]) -> Dat
             .select(*keys, "_first.*", F.lit(True).alias("_hit")))
 
 
+def _same_keys(left: list[Column], right: list[Column]) -> Column:
+    """Join condition of readings (left) with a reduced catalogue (right).
+
+    The catalogue is already partitioned by its keys, and adaptive execution
+    splits a hot key only where both sides are shuffled for the join itself.
+    The hash is one more join key, which makes the join shuffle the (small)
+    catalogue anew, so that a sensor with many readings is dealt over tasks.
+    """
+    cond = F.xxhash64(*left) == F.xxhash64(*right)
+    for a, b in zip(left, right):
+        cond = cond & (a == b)
+    return cond
+
+
 # --- traffic sensors -------------------------------------------------------
 
 SENSOR_DEFAULTS = {"gid": UNKNOWN, "nombre": UNKNOWN, "Xcoord": "-1", "Ycoord": "-1"}
@@ -56,7 +70,7 @@ def attach_sensor(readings: DataFrame, catalog_rows: DataFrame,
     """
     entries = sensor_entries(catalog_rows)
     joined = readings.join(
-        entries, (F.col(feed_col) == F.col("_cat")) & (F.col(code_col) == F.col("_code")), "left")
+        entries, _same_keys([F.col(feed_col), F.col(code_col)], [F.col("_cat"), F.col("_code")]), "left")
     matched = F.col("_s_hit").isNotNull()
     extra = [F.when(matched, F.col(f"_s_{c}")).otherwise(F.lit(d)).alias(c)
              for c, d in SENSOR_DEFAULTS.items()]
@@ -156,7 +170,7 @@ def attach_station_of_sensor(rows: DataFrame, proximity_rows: DataFrame, band: s
                              code_col: str = "codigo") -> DataFrame:
     """Add ``estacion``: the first station listing the sensor ignoring case, or "-1"."""
     joined = rows.join(station_of_code(proximity_rows, band),
-                       F.lower(F.col(code_col)) == F.col("_px_key"), "left")
+                       _same_keys([F.lower(F.col(code_col))], [F.col("_px_key")]), "left")
     return joined.select(*rows.columns, F.when(F.col("_px_hit").isNotNull(), F.col("_px_station"))
                          .otherwise(F.lit("-1")).alias("estacion"))
 
@@ -175,6 +189,6 @@ def drop_unmapped(rows: DataFrame, proximity_rows: DataFrame, band: str = "sum10
     Written as an inner join, so unmapped sensors drop before any later work.
     """
     joined = rows.join(station_of_code(proximity_rows, band),
-                       F.lower(F.col(code_col)) == F.col("_px_key"), "inner")
+                       _same_keys([F.lower(F.col(code_col))], [F.col("_px_key")]), "inner")
     return joined.where(~F.col("_px_station").eqNullSafe("-1")).select(
         *rows.columns, F.col("_px_station").alias("estacion"))

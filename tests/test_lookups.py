@@ -1,5 +1,6 @@
 """First-match lookups and station assignment (made-up catalogue lines)."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from citystreams.operators import lookups
@@ -66,3 +67,35 @@ def test_lookup_text_file_keeps_line_order_and_rejects_bad_lines(spark, tmp_path
     refused = {r["ordinal"]: r["reason"] for r in
                catalogs.line_rejects(catalogs.checked_station_catalog(lines), "stations").collect()}
     assert refused == {2: "an entry of contaminantes lacks a key", 3: "not valid JSON"}
+
+
+@pytest.fixture
+def large_catalogues(spark):
+    """Joins as they are when no catalogue can be broadcast, with low limits
+    for what counts as skewed."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_hot_sensor_is_split_when_catalogues_are_large(spark, large_catalogues):
+    cat = catalog(spark, [{"gid": str(i), "tipo_elem": "URB", "idelem": str(i), "cod_cent": f"U{i}", "nombre": f"N{i}",
+                           "Xcoord": "1", "Ycoord": "1"} for i in range(100)])
+    # A third of the made-up readings come from sensor U0.
+    number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 200)
+    readings = spark.range(0, 60_000, numPartitions=8).select(
+        F.lit("urban").alias("feed"), F.concat(F.lit("U"), number.cast("string")).alias("codigo"), F.sha2(F.col("id").cast("string"), 256).alias("load"))
+    prox = spark.createDataFrame([(0, "S1", {"sum1000": [f"u{i}" for i in range(100)]})],
+                                 "ordinal bigint, estacion string, distancia map<string, array<string>>")
+    joined = lookups.attach_sensor(readings, cat)
+    mapped = lookups.drop_unmapped(readings, prox)
+    for rows, expected in ((joined, 60_000), (mapped, 40_000)):
+        assert len(rows.collect()) == expected
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
