@@ -1,11 +1,17 @@
-"""Command line: run one job over a folder of replayed topics.
+"""Command line: run one job over replayed topics, or live with --stream.
 
     python -m citystreams TRAFFIC --data-dir DIR --output-dir OUT [--sinks file,kafka]
         [--kafka-servers HOST:PORT] [--index-host http://HOST:9200] [--topic NAME] [--run-id ID]
+    python -m citystreams TRAFFIC --stream --checkpoint-dir CKPT --data-dir DIR --output-dir OUT
+        --kafka-servers HOST:PORT [--source-dir DIR] [--sinks ...]
+
+A stream reads the job's own broker topics until it is stopped, and its lookup
+files from --data-dir. With --source-dir it reads what DIR/<feed> holds instead,
+and ends.
 
 The job name is trimmed and matched ignoring case (AIR, TRAFFIC, TWITTER,
-BICIMAD, EMTBUS); an unknown job or sink name exits with status 1 before any
-work starts.
+BICIMAD, EMTBUS); an unknown job or sink name, or a sink without an address,
+exits with status 1 before any work starts.
 """
 
 from __future__ import annotations
@@ -14,9 +20,26 @@ import argparse
 import json
 import sys
 
-from citystreams import session
+from citystreams import schemas, session
 from citystreams.plans import jobs
 from citystreams.sinks import fanout
+from citystreams.sources import topics
+from citystreams.streaming import jobs as streams
+
+
+def run_stream(spark, args: argparse.Namespace) -> None:
+    """Run a job as a stream until it ends or is stopped."""
+    feeds = streams.JOB_TOPICS[jobs.job_by_name(args.job).name]
+    if args.source_dir:
+        frames = {f: topics.read_topic_stream(spark, f"{args.source_dir.rstrip('/')}/{f}") for f in feeds}
+        trigger = {"availableNow": True}
+    else:
+        frames = {f: topics.read_kafka_topic(spark, args.kafka_servers, schemas.LIVE_TOPICS[f]) for f in feeds}
+        trigger = {"processingTime": "1 second"}
+    for query in streams.start_job(spark, args.job, frames, args.data_dir, args.output_dir, args.checkpoint_dir,
+                                   sinks=args.sinks, trigger=trigger, topic=args.topic,
+                                   kafka_servers=args.kafka_servers, index_host=args.index_host):
+        query.awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -29,14 +52,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--index-host")
     parser.add_argument("--topic")
     parser.add_argument("--run-id")
+    parser.add_argument("--stream", action="store_true")
+    parser.add_argument("--checkpoint-dir")
+    parser.add_argument("--source-dir")
     args = parser.parse_args(argv)
     try:
         jobs.job_by_name(args.job)
-        fanout.parse_sink_list(args.sinks)
+        fanout.require_endpoints(fanout.parse_sink_list(args.sinks), args.kafka_servers, args.index_host)
+        if args.stream and not (args.checkpoint_dir and (args.source_dir or args.kafka_servers)):
+            raise ValueError("--stream needs --checkpoint-dir, and --kafka-servers or --source-dir")
     except ValueError as err:
         print(err, file=sys.stderr)
         return 1
     spark = session.build_session(f"citystreams-{args.job.strip().lower()}")
+    if args.stream:
+        run_stream(spark, args)
+        return 0
     report = jobs.run_job(spark, args.job, args.data_dir, args.output_dir, sinks=args.sinks,
                           run_id=args.run_id, kafka_servers=args.kafka_servers,
                           index_host=args.index_host, topic=args.topic)

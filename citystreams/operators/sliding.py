@@ -108,6 +108,28 @@ def window_totals(buckets: DataFrame, keys: list[str], measures: list[str],
     return step_sums(buckets, keys, F.col("_b") + 1, F.col("_b") + n, measures, block)
 
 
+def reading_buckets(readings: DataFrame, keys: list[str], slide: Column, ts_col: str = "arrival_ts",
+                    value_col: str = "intensity") -> DataFrame:
+    """Readings summed per key and slide bucket: ``_slide`` (seconds), ``_b``
+    (bucket index), ``_sum``, ``_rows`` and ``_valued`` (rows with a value)."""
+    return (readings
+            .select(*keys, slide.cast("bigint").alias("_slide"),
+                    bucket_index(F.col(ts_col), slide).alias("_b"), value_col)
+            .groupBy(*keys, "_slide", "_b")
+            .agg(F.sum(F.coalesce(F.col(value_col), F.lit(0))).cast("bigint").alias("_sum"),
+                 F.count(F.lit(1)).alias("_rows"),
+                 F.count(value_col).alias("_valued")))
+
+
+def bucket_mean_spans(buckets: DataFrame, keys: list[str], size_s: int = 300, block: int = 3600) -> DataFrame:
+    """Spans of window indexes with one integer mean, from ``reading_buckets``."""
+    windows = F.lit(size_s).cast("bigint") / F.col("_slide")
+    totals = step_sums(buckets, [*keys, "_slide"], F.col("_b") + 1, F.col("_b") + windows.cast("bigint"),
+                       ["_sum", "_rows", "_valued"], block)
+    return totals.where(F.col("_valued") > 0).select(
+        *keys, "_slide", "_from", "_to", F.expr("_sum div _rows").cast("double").alias("mean"))
+
+
 def integer_mean_spans(readings: DataFrame, keys: list[str], size_s: int = 300, slide_s=10,
                        block: int = 3600, ts_col: str = "arrival_ts",
                        value_col: str = "intensity") -> DataFrame:
@@ -117,23 +139,11 @@ def integer_mean_spans(readings: DataFrame, keys: list[str], size_s: int = 300,
     ``slide_s`` may be a column, so that feeds with different slides share
     one pass; the result then carries ``_slide`` (seconds) per row.
     """
-    if isinstance(slide_s, Column):
-        slide = slide_s.cast("bigint")
-    else:
+    if not isinstance(slide_s, Column):
         if size_s % slide_s:
             raise ValueError("the window size must be a multiple of the slide")
-        slide = F.lit(slide_s).cast("bigint")
-    buckets = (readings
-               .select(*keys, slide.alias("_slide"), bucket_index(F.col(ts_col), slide).alias("_b"), value_col)
-               .groupBy(*keys, "_slide", "_b")
-               .agg(F.sum(F.coalesce(F.col(value_col), F.lit(0))).cast("bigint").alias("_sum"),
-                    F.count(F.lit(1)).alias("_rows"),
-                    F.count(value_col).alias("_valued")))
-    windows = F.lit(size_s).cast("bigint") / F.col("_slide")
-    totals = step_sums(buckets, [*keys, "_slide"], F.col("_b") + 1, F.col("_b") + windows.cast("bigint"),
-                       ["_sum", "_rows", "_valued"], block)
-    return totals.where(F.col("_valued") > 0).select(
-        *keys, "_slide", "_from", "_to", F.expr("_sum div _rows").cast("double").alias("mean"))
+        slide_s = F.lit(slide_s)
+    return bucket_mean_spans(reading_buckets(readings, keys, slide_s, ts_col, value_col), keys, size_s, block)
 
 
 def sliding_integer_mean(readings: DataFrame, keys: list[str], size_s: int = 300,

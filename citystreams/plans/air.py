@@ -4,8 +4,8 @@ traffic intensity around its station.
 Stages, all declarative:
 
 1. Traffic readings whose intensity is "" or an integer are kept (others are
-   refused), and their sensor is tagged with the first station whose nearby
-   list holds it; unmapped sensors drop here, before any window work.
+   refused) and summed per sensor and slide bucket. Each sum is tagged with the
+   first station whose nearby list holds its sensor; unmapped sensors drop here.
 2. Sensor means: per sensor, a 5-minute window sliding every 10 s (urban) or
    1 s (interurban); sum of intensities (blanks add 0) integer-divided by all
    readings.
@@ -196,9 +196,13 @@ class AirJob:
         return parse_intensity(self.tables.traffic_records())
 
     def mapped_sensor_spans(self) -> DataFrame:
-        """Spans of the sliding means of sensors near a station, both feeds."""
-        tagged = mapped_intensities(self.intensities(), self.tables.proximity_lines(), self.band)
-        return sensor_mean_spans(tagged, ["estacion"])
+        """Spans of the sliding means of sensors near a station, both feeds.
+
+        Readings are summed before the station lookup, so that a busy sensor
+        brings at most one row per slide bucket into the join."""
+        buckets = sliding.reading_buckets(self.intensities(), ["feed", "codigo"], feed_slide())
+        tagged = lookups.drop_unmapped(buckets, self.tables.proximity_lines(), self.band)
+        return sliding.bucket_mean_spans(tagged, ["feed", "codigo", "estacion"], WINDOW_S)
 
     def mapped_sensor_means(self) -> DataFrame:
         return sliding.explode_spans(self.mapped_sensor_spans()).select(

@@ -83,6 +83,16 @@ BIKE_TOPIC = "bike_station_feed"
 BUS_TOPIC = "bus_stop_feed"
 TOPICS = [URBAN_TOPIC, INTERURBAN_TOPIC, AIR_TOPIC, POST_TOPIC, BIKE_TOPIC, BUS_TOPIC]
 
+# Broker topics that carry each feed live.
+LIVE_TOPICS = {
+    URBAN_TOPIC: "urbanTrafficMadrid",
+    INTERURBAN_TOPIC: "interUrbanTrafficMadrid",
+    AIR_TOPIC: "airQuality",
+    POST_TOPIC: "tweets",
+    BIKE_TOPIC: "biciMAD",
+    BUS_TOPIC: "EMTbuses",
+}
+
 URBAN_CATALOG = "urban_sensor_catalog"
 INTERURBAN_CATALOG = "interurban_sensor_catalog"
 STATION_CATALOG = "air_station_catalog"
