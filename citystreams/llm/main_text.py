@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citystreams.llm import sample_pages
+
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is never page text.
@@ -32,6 +34,8 @@ BOILERPLATE = ("<nav", "<footer", "<aside", "<form", "<header", "ad", "ads", "ad
 WEIGHTS = 1 << 14
 #: Pages that the field is trained on, at most.
 PAGES = 300
+#: With fewer labelled pages than this, the library's own are added.
+FEW = 20
 
 
 @dataclass
@@ -185,26 +189,49 @@ def fit(pages: list[tuple[list[list[int]], list[int]]], rounds: int = 15, rate:
     return field
 
 
+def _labelled(page: str) -> tuple[list[Block], list[int]] | None:
+    """A page's blocks and labels, if its markup tells any content."""
+    blocks = blocks_of(page)
+    labels = [marked_label(b) or 0 for b in blocks]
+    return (blocks, labels) if any(labels) else None
+
+
+def _examples(page: str, variants: int) -> list[tuple[list[list[int]], list[int]]]:
+    found = _labelled(page)
+    return [([_buckets(f) for f in features], own) for features, own in _variants(
+        *found, variants, zlib.crc32(found[0][0].text.encode()))] if found else []
+
+
 def train(pages: DataFrame, most: int = PAGES, variants: int = 8) -> Field:
     """Train on at most ``most`` pages whose own markup labels their blocks
-    (an ``article`` or ``main`` element), picked by a hash of their html."""
+    (an ``article`` or ``main`` element), picked by a hash of their html. Where
+    there are hardly any, the labelled pages kept with the library are added."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for page in batch.column("html"):
-                blocks = blocks_of(page.as_py())
-                labels = [marked_label(b) or 0 for b in blocks]
-                if any(labels):
-                    for features, own in _variants(blocks, labels, variants, zlib.crc32(blocks[0].text.encode())):
-                        out.append({"blocks": [_buckets(f) for f in features], "labels": own})
+            out = [{"blocks": blocks, "labels": own} for page in batch.column("html") for blocks, own in _examples(page.as_py(), variants)]
             yield pa.RecordBatch.from_pylist(out, pa.schema(
                 [("blocks", pa.list_(pa.list_(pa.int32()))), ("labels", pa.list_(pa.int32()))]))
 
-    chosen = pages.where("html is not null").select(F.xxhash64("html").alias("pick")).distinct().orderBy("pick").limit(most)
-    sample = pages.select("html", F.xxhash64("html").alias("pick")).join(F.broadcast(chosen), "pick").dropDuplicates(["pick"])
-    rows = sample.select("html").mapInArrow(label, "blocks array<array<int>>, labels array<int>").collect()
-    return fit([(row.blocks, row.labels) for row in sorted(rows)])
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([_labelled(page.as_py()) is not None for page in batch.column("html")], pa.bool_())).select(["pick"])
+
+    marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s/>]")).select("html", F.xxhash64("html").alias("pick"))
+
+    def examples(picks: DataFrame) -> tuple[int, list]:
+        chosen = [row.pick for row in picks.distinct().orderBy("pick").limit(most).collect()]
+        sample = marked.where(F.col("pick").isin(chosen)).dropDuplicates(["pick"])
+        return len(chosen), sample.select("html").mapInArrow(label, "blocks array<array<int>>, labels array<int>").collect()
+
+    n, rows = examples(marked.select("pick"))
+    if n == most and len(rows) < most * (variants + 1):
+        # Some had the element but no content in it: look into all pages.
+        n, rows = examples(marked.mapInArrow(pick, "pick long"))
+    found = [(row.blocks, row.labels) for row in sorted(rows)]
+    if len(found) < FEW * (variants + 1):
+        found += [example for page in sample_pages.PAGES for example in _examples(page, 5 * variants)]
+    return fit(found)
 
 
 def main_texts(pages: DataFrame, field: Field) -> DataFrame:

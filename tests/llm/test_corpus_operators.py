@@ -147,3 +147,16 @@ def test_main_text_in_layouts_without_an_article_element(spark):
     rows = main_text.main_texts(spark.createDataFrame([(1, "u", odd), (2, "u", None), (3, None, "")], "page_id long, url string, html string"), field)
     assert {r.page_id: r.text for r in rows.collect()} == {1: "One & two three. Four five.", 2: "", 3: ""}
     assert re.match("T0 w", main_text.main_texts(spark.createDataFrame(pages[:1], "page_id long, url string, html string"), field).first().text)
+
+
+def test_main_text_where_few_or_no_pages_are_labelled(spark):
+    schema = "page_id long, url string, html string"
+    plain = [(i, "u", f"<div class=menu><a href=x>Home</a></div><div class=post><p>Text {' '.join(words(i, 12))}.</p></div><div class=footer>Legal</div>")
+             for i in range(80)]
+    pages = spark.createDataFrame(plain, schema)
+    rows = main_text.main_texts(pages, main_text.train(pages)).collect()
+    assert all(r.text == f"Text {' '.join(words(r.page_id, 12))}." for r in rows)
+    marked = [(100 + i, "u", f"<nav>Home</nav><article><p>{' '.join(words(i, 12))}.</p></article>") for i in range(25)]
+    empty = [(200 + i, "u", f"<article></article><div class=zzz>{i}</div>") for i in range(80)]
+    field = main_text.train(spark.createDataFrame(plain + marked + empty, schema), most=25)
+    assert main_text.main_texts(spark.createDataFrame(marked[:1], schema), field).first().text == " ".join(words(0, 12)) + "."
