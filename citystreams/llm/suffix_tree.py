@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,155 +14,201 @@ from pyspark.sql import types as T
 
 from citystreams.llm.storage import stored
 
-#: A word or sequence is kept in the tree's tables if it makes up at least one
-#: in so many training tokens. The tables so hold at most this many entries for
-#: each length, whatever the size of the corpus, and can be broadcast.
-SHARE = 1 << 17
-#: Occurrences that a sequence needs besides.
+#: Occurrences that a sequence needs to be kept, whatever the size of the corpus.
 LEAST = 5
 #: Words of the longest context.
 DEPTH = 2
 #: Decimal digits per token by which a context must tell more than its parent.
 DIVERGENCE = 0.01
+#: Entries that make up at least one in so many training tokens are also held in
+#: memory while texts are scored; all others are looked up in the stored table.
+CACHED = 1 << 20
+#: Sequences up to this length are counted one length at a time, so that longer
+#: ones are only counted where all their parts are frequent.
+STEPPED = 3
+#: Bits of a filter. A fuller filter lets more through, which costs time only.
+BITS = 1 << 27
 #: Tokens that a task counts before it passes its counts on.
 HELD = 4_000_000
+#: Texts that are looked at together.
+TEXTS = 500
 END = np.uint64(0x5DEECE66D)
-
-
-def tokens(text: str | None) -> np.ndarray:
-    """Hashes of the words of a text, then the end token."""
-    words = (text or "").encode().lower().split()
-    found = np.full(len(words) + 1, END, np.uint64)
-    found[:-1] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return found.view(np.int64)
-
-
-def _place(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Index of each value in the sorted table, or -1."""
-    if not len(table):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[at] == values, at, -1)
-
-
-@dataclass
-class Tree:
-    """``tables[k]`` holds the frequent sequences of k + 1 tokens, sorted: word
-    hashes first, then (index of the sequence without its last token) * SHARE*2
-    + index of the last word. ``gains[k]`` is the change in log10 probability
-    that the context makes for the sequence's last token, ``rest[k]`` the change
-    for all tokens not listed after that context."""
-    total: int
-    distinct: int
-    tables: list[np.ndarray] = field(default_factory=list)
-    counts: list[np.ndarray] = field(default_factory=list)
-    gains: list[np.ndarray] = field(default_factory=list)
-    rest: list[np.ndarray] = field(default_factory=list)
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
-
-    def sequences(self, found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length over one: the codes of the sequences that end at each
-        token (-1 where a part is not frequent) and the contexts before them."""
-        words = _place(self.tables[0], found)
-        context = np.r_[-1, words[:-1]]
-        for depth in range(1, DEPTH + 1):
-            codes = np.where((context >= 0) & (words >= 0), context * (2 * SHARE) + words, -1)
-            yield codes, context
-            if depth >= len(self.tables):
-                return
-            context = np.r_[-1, _place(self.tables[depth], codes)[:-1]]
-
-    def gain(self, found: np.ndarray) -> float:
-        """What the contexts add to the text's base score."""
-        total = 0.0
-        for depth, (codes, context) in enumerate(self.sequences(found), 1):
-            if depth >= len(self.tables):
-                break
-            listed = _place(self.tables[depth], codes)
-            known = context >= 0
-            if len(self.tables[depth]):
-                total += float(np.where(listed >= 0, self.gains[depth][listed], 0)[known].sum())
-            total += float(self.rest[depth][context[known & (listed < 0)]].sum())
-        return total
-
-    def grow(self, codes: np.ndarray, counts: np.ndarray) -> None:
-        """Add the frequent sequences of the next length and keep the contexts
-        whose next-token distribution diverges from that of their parent."""
-        depth = len(self.tables)
-        order = np.argsort(codes)
-        codes, counts = codes[order], counts[order].astype(float)
-        context, word = codes // (2 * SHARE), codes % (2 * SHARE)
-        # The parent's log10 probability of the last token.
-        parent = self.base(self.counts[0][word])
-        if depth > 1:
-            last = self.tables[depth - 1][context] % (2 * SHARE)
-            shorter = _place(self.tables[1], last * (2 * SHARE) + word)
-            parent = parent + np.where(shorter >= 0, self.gains[1][shorter], self.rest[1][last])
-        seen = self.counts[depth - 1].astype(float)
-        own = np.log10((counts - 0.5) / seen[context])
-        sums = lambda values: np.bincount(context, values, minlength=len(seen))
-        left, before = 1 - sums(10.0 ** own), 1 - sums(10.0 ** parent)
-        rest = np.log10(np.maximum(left, 0.5 / np.maximum(seen, 1)) / np.maximum(before, 1e-9))
-        gains = own - parent
-        told = sums(counts * gains) + (seen - sums(counts)) * rest
-        keep = (told >= DIVERGENCE * seen) & (sums(counts) > 0)
-        self.tables.append(codes)
-        self.counts.append(counts.astype(np.int64))
-        self.gains.append(np.where(keep[context], gains, 0.0))
-        self.rest.append(np.where(keep, rest, 0.0))
-
-
-def _counted(docs: DataFrame, codes_of: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
-    """``code`` and ``count`` over all documents; tasks sum up their own first."""
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, each text closed by the end token, and
+    the place where each text starts."""
+    words = [(text or "").encode().lower().split() for text in texts.to_pylist()]
+    ends = np.cumsum([len(own) + 1 for own in words]) - 1
+    found = np.full(int(ends[-1]) + 1 if len(ends) else 0, END, np.uint64)
+    inside = np.ones(len(found), bool)
+    inside[ends] = False
+    found[inside] = np.fromiter((xxhash.xxh3_64_intdigest(w) for own in words for w in own), np.uint64, len(found) - len(words))
+    return found, np.r_[0, ends[:-1] + 1]
+
+
+def _passes(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Whether each code may be in the filter; those added always are."""
+    at = codes & np.uint64(BITS - 1)
+    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _filter(entries: DataFrame) -> np.ndarray:
+    """A filter of the codes that occur LEAST times."""
+    at = F.col("code").bitwiseAND(BITS - 1)
+    table = entries.where(F.col("count") >= LEAST).groupBy(F.shiftright(at, 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(BITS // 64, np.uint64)
+    bits[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def sequences(found: np.ndarray, bits: np.ndarray, filtered: int, longest: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length from two: the places where a sequence ends whose parts may
+    all be frequent, its code, and those of the sequence without its last and
+    without its first token. ``bits`` knows lengths up to ``filtered``."""
+    codes, alive = found, _passes(bits, found)
+    for length in range(2, longest + 1):
+        both = alive[1:] & alive[:-1]
+        if length == 2:
+            both &= found[:-1] != END
+        at = np.flatnonzero(both) + 1
+        context, shorter = codes[at - 1], codes[at]
+        own = (context ^ (context >> np.uint64(29))) * MIX + found[at]
+        if length <= filtered:
+            kept = _passes(bits, own)
+            at, own, context, shorter = at[kept], own[kept], context[kept], shorter[kept]
+        if not len(at):
+            return
+        yield at, own, context, shorter
+        codes, alive = np.zeros(len(found), np.uint64), np.zeros(len(found), bool)
+        codes[at], alive[at] = own, True
+
+
+def _counted(docs: DataFrame, bits: np.ndarray | None, length: int) -> DataFrame:
+    """``code`` and ``count`` of the sequences of one length over all documents;
+    tasks sum up their own first."""
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
 
         def summed() -> pa.RecordBatch:
             codes, counts = np.unique(np.concatenate(parts), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts.astype(np.int64))], names=["code", "count"])
+            return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int64))], names=["code", "count"])
 
         for batch in batches:
-            for text in batch.column("text"):
-                parts.append(codes_of(tokens(text.as_py())))
-                held += len(parts[-1])
+            for first in range(0, batch.num_rows, TEXTS):
+                found, _ = tokens(batch.column("text").slice(first, TEXTS))
+                if length > 1:
+                    last = [own for _, own, _, _ in sequences(found, shared.value, length - 1, length)][length - 2:]
+                    found = last[0] if last else found[:0]
+                parts.append(found)
+                held += len(found)
                 if held >= HELD:
                     yield summed()
                     parts, held = [], 0
-        if parts:
+        if held:
             yield summed()
 
     counts = docs.select("text").mapInArrow(count, "code long, count long")
-    return stored(counts.groupBy("code").agg(F.sum("count").alias("count")), name)
+    return counts.groupBy("code").agg(F.sum("count").alias("count"))
 
 
-def learn(docs: DataFrame) -> tuple[Tree, DataFrame]:
-    """The tree and the counts of every distinct token of the training texts."""
-    words = _counted(docs, lambda found: found, "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(LEAST, -(-total // SHARE))
-    tree = Tree(total, distinct)
+def _frequent(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+    """All sequences of two to DEPTH + 1 tokens that occur LEAST times: length,
+    code, context (without the last token), shorter (without the first), count."""
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    names = ["length", "code", "context", "shorter", "count"]
 
-    def frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        table = counts.where(F.col("count") >= least).toPandas().sort_values("code")  # at most SHARE rows
-        return table["code"].to_numpy(np.int64), table["count"].to_numpy(np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = {}, 0
 
-    codes, counts = frequent(words)
-    tree.tables.append(codes)
-    tree.counts.append(counts)
-    tree.gains.append(np.zeros(len(codes)))
-    tree.rest.append(np.zeros(0))
-    for depth in range(1, DEPTH + 1):
-        shared = docs.sparkSession.sparkContext.broadcast(tree)
+        def summed() -> Iterator[pa.RecordBatch]:
+            for length, own in parts.items():
+                codes, context, shorter = (np.concatenate(column) for column in zip(*own))
+                codes, first, counts = np.unique(codes, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(codes), length, np.int32)), *(pa.array(c.view(np.int64)) for c in (codes, context[first], shorter[first])),
+                     pa.array(counts.astype(np.int64))], names=names)
 
-        def next_codes(found: np.ndarray, shared=shared, depth=depth) -> np.ndarray:
-            codes = [codes for codes, _ in shared.value.sequences(found)][depth - 1]
-            return codes[codes >= 0]
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                found, _ = tokens(batch.column("text").slice(start, TEXTS))
+                for length, (_, *columns) in enumerate(sequences(found, shared.value, STEPPED, DEPTH + 1), 2):
+                    parts.setdefault(length, []).append(columns)
+                    held += len(columns[0])
+                if held >= HELD:
+                    yield from summed()
+                    parts, held = {}, 0
+        yield from summed()
+
+    counts = docs.select("text").mapInArrow(count, "length int, code long, context long, shorter long, count long")
+    return stored(counts.groupBy("length", "code").agg(
+        F.first("context").alias("context"), F.first("shorter").alias("shorter"), F.sum("count").alias("count"))
+        .where(F.col("count") >= LEAST), "sequences")
+
+
+@dataclass
+class Tree:
+    """``entries`` holds for every word and kept sequence (``code``): its count,
+    whether it is a word, a word's ``base`` log10 probability, and ``gain``: what
+    each occurrence in a text adds to the text's log10 probability. ``bits`` is a
+    filter of all frequent words and sequences."""
+    total: int
+    distinct: int
+    entries: DataFrame
+    bits: np.ndarray
 
-        tree.grow(*frequent(_counted(docs, next_codes, "sequence-counts")))
-    return tree, words
+    @property
+    def unit(self) -> float:
+        return self.total + 0.5 * (self.distinct + 1)
+
+
+def learn(docs: DataFrame) -> Tree:
+    """Count the training texts' sequences and keep the contexts whose next-token
+    distribution diverges from that of their parent, the context without its
+    first word."""
+    words = stored(_counted(docs, None, 1), "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    tree = Tree(total, distinct, words, _filter(words))
+    for length in range(2, STEPPED + 1):
+        tree.bits |= _filter(_counted(docs, tree.bits, length))
+    frequent = _frequent(docs, tree.bits)
+    tree.bits |= _filter(frequent.where(F.col("length") > STEPPED))
+    base = F.log10((F.col("count") + 0.5) / F.lit(tree.unit))
+    known = words.select("code", "count", base.alias("likelihood"))
+    parts = [words.select("code", "count", F.lit(1).alias("word"), base.alias("base"), F.lit(0.0).alias("gain"))]
+    entry = lambda gain: ("code", "count", F.lit(0).alias("word"), F.lit(0.0).alias("base"), gain.alias("gain"))
+    for length in range(2, 1 + (frequent.agg(F.max("length")).first()[0] or 1)):
+        # ``parent`` is the log10 probability of the last token after the shorter context.
+        rows = stored(
+            frequent.where(F.col("length") == length).drop("length")
+            .join(known.select(F.col("code").alias("shorter"), F.col("likelihood").alias("parent")), "shorter")
+            .join(known.select(F.col("code").alias("context"), F.col("count").alias("seen")), "context")
+            .select("code", "context", "count", "seen", "parent", F.log10((F.col("count") - 0.5) / F.col("seen")).alias("own")), "continuations")
+        sums = rows.groupBy("context").agg(
+            F.first("seen").alias("seen"), F.sum("count").alias("listed"), F.sum(F.pow(F.lit(10.0), "own")).alias("own"),
+            F.sum(F.pow(F.lit(10.0), "parent")).alias("parent"), F.sum(F.col("count") * (F.col("own") - F.col("parent"))).alias("told"))
+        # The change for all tokens not listed after the context.
+        rest = F.log10(F.greatest(1 - F.col("own"), 0.5 / F.col("seen")) / F.greatest(1 - F.col("parent"), F.lit(1e-9)))
+        contexts = sums.withColumn("rest", rest).where(
+            F.col("told") + (F.col("seen") - F.col("listed")) * F.col("rest") >= DIVERGENCE * F.col("seen"))
+        level = stored(rows.join(contexts.select("context", "rest"), "context", "left").select(
+            "code", "count", "context", "seen", "rest", F.when(F.col("rest").isNull(), F.col("parent")).otherwise(F.col("own")).alias("likelihood"),
+            (F.col("own") - F.col("parent") - F.col("rest")).alias("gain")), "level")
+        # Each occurrence of a context adds ``rest``; a listed token after it makes up for that.
+        parts += [level.where("gain is not null").select(*entry(F.col("gain"))),
+                  level.where("rest is not null").groupBy(F.col("context").alias("code")).agg(
+                      F.first("seen").alias("count"), F.first("rest").alias("rest")).select(*entry(F.col("rest")))]
+        known = level.select("code", "count", "likelihood")
+    entries = parts[0]
+    for part in parts[1:]:
+        entries = entries.unionByName(part)
+    tree.entries = stored(entries.groupBy("code").agg(
+        F.max("count").alias("count"), F.max("word").alias("word"), F.sum("base").alias("base"), F.sum("gain").alias("gain")), "tree")
+    return tree
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -177,39 +223,47 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     Returns per row of ``docs`` (doc_id, text): doc_id, n_tokens, n_known,
     train_tokens, base_score, score. A null text is the end token alone. Without
     training texts every token is unknown. Repeated rows are scored alike."""
-    tree, words = learn(training)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    tree = learn(training)
+    cached = tree.entries.where(F.col("count") * CACHED >= tree.total).toArrow().sort_by("code")  # at most CACHED rows a length
+    shared = docs.sparkSession.sparkContext.broadcast((
+        tree.bits, _filter(tree.entries.where("word = 0 or gain <> 0")),
+        cached["code"].to_numpy(), *(cached[name].to_numpy().astype(float) for name in ("word", "base", "gain"))))
     schema = T.StructType([
         docs.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()),
         T.StructField("base", T.DoubleType()), T.StructField("gain", T.DoubleType()),
         T.StructField("rare", T.ArrayType(T.LongType()))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        base = model.base(model.counts[0])
+        bits, telling, table, *values = shared.value
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part, rows = batch.slice(first, 500), []
-                for text in part.column("text"):
-                    found = tokens(text.as_py())
-                    at = _place(model.tables[0], found)
-                    known = at[at >= 0]
-                    rows.append((len(found), len(known), float(base[known].sum()), model.gain(found), found[at < 0]))
+            for first in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(first, TEXTS)
+                found, starts = tokens(part.column("text"))
+                places, codes = [np.arange(len(found))], [found]
+                for at, own, _, _ in sequences(found, bits, DEPTH + 1, DEPTH + 1):
+                    kept = _passes(telling, own)
+                    places.append(at[kept])
+                    codes.append(own[kept])
+                text = np.searchsorted(starts, np.concatenate(places), "right") - 1
+                codes = np.concatenate(codes).view(np.int64)
+                at = np.minimum(np.searchsorted(table, codes), max(0, len(table) - 1))
+                held = table[at] == codes if len(table) else np.zeros(len(codes), bool)
+                known, base, gain = (np.bincount(text[held], v[at[held]], len(starts)).astype(float) for v in values)
+                order = np.argsort(text[~held], kind="stable")
+                ends = np.r_[0, np.cumsum(np.bincount(text[~held], minlength=len(starts)))]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *(pa.array(c, f.type) for c, f in zip(
-                        zip(*rows), [pa.field("", t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                                                               pa.list_(pa.int64()))]))], names=schema.names)
+                    [part.column("doc_id"), pa.array(np.diff(np.r_[starts, len(found)])), pa.array(known.astype(np.int64)), pa.array(base),
+                     pa.array(gain), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(codes[~held][order]))], names=schema.names)
 
     rows = stored(docs.select("doc_id", "text").mapInArrow(score, schema).withColumn(
         "row", F.monotonically_increasing_id()), "token-scores")
-    # The tokens too rare for the broadcast table look their counts up here.
-    unit = F.lit(tree.total + 0.5 * (tree.distinct + 1))
+    # What is too rare to be held in memory is looked up in the stored table.
     rare = rows.select("row", F.explode("rare").alias("code")).groupBy("row", "code").agg(F.count(F.lit(1)).alias("times"))
-    seen = F.coalesce("count", F.lit(0))
-    sums = rare.join(words, "code", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10((seen + 0.5) / unit)).alias("rare_base"),
-        F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("rare_known"))
-    base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
+    sums = rare.join(tree.entries, "code").groupBy("row").agg(*(
+        F.sum(F.col("times") * F.col(name)).alias(f"rare_{name}") for name in ("word", "base", "gain")))
+    added = lambda name: F.coalesce(f"rare_{name}", F.lit(0))
+    known = F.col("n_frequent") + added("word")
+    base = F.col("base") + added("base") + (F.col("n_tokens") - known) * float(np.log10(0.5 / tree.unit))
     return rows.drop("rare").join(sums, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tree.total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+        "doc_id", "n_tokens", known.cast("long").alias("n_known"), F.lit(tree.total).cast("long").alias("train_tokens"),
+        base.alias("base_score"), (base + F.col("gain") + added("gain")).alias("score"))

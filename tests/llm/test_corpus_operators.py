@@ -100,6 +100,14 @@ def test_contexts_raise_held_out_likelihood(spark):
     assert suffix_tree.score_documents(docs, docs.where("false")).count() == len(texts)
 
 
+def test_contexts_need_the_same_count_in_a_large_corpus(spark):
+    filler = " ".join(words(11, 50_000))
+    texts = [filler] * 30 + ["rare pair"] * 8 + ["pair rare"]
+    docs = docs_of(spark, texts)
+    found = {r.doc_id: r for r in suffix_tree.score_documents(docs, docs.where("doc_id < 38")).collect()}
+    assert found[30].train_tokens > 1_500_000 and found[30].score > found[30].base_score + 5
+
+
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
