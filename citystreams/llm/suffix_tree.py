@@ -17,7 +17,7 @@ from citystreams.llm.storage import stored
 #: Occurrences that a sequence needs to be kept, whatever the size of the corpus.
 LEAST = 5
 #: Words of the longest context.
-DEPTH = 2
+DEPTH = 8
 #: Decimal digits per token by which a context must tell more than its parent.
 DIVERGENCE = 0.01
 #: Entries that make up at least one in so many training tokens are also held in

@@ -108,6 +108,14 @@ def test_contexts_need_the_same_count_in_a_large_corpus(spark):
     assert found[30].train_tokens > 1_500_000 and found[30].score > found[30].base_score + 5
 
 
+def test_long_contexts_tell_what_short_ones_cannot(spark):
+    # The first word alone tells the last one.
+    texts = [f"{first} goes on and on {last}" for first, last in (("red", "home"), ("blue", "away")) for _ in range(50)]
+    docs = docs_of(spark, texts + ["red goes on and on away"])
+    found = {r.doc_id: r for r in suffix_tree.score_documents(docs, docs.where("doc_id < 100")).collect()}
+    assert found[0].score > found[100].score + 1
+
+
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
