@@ -55,7 +55,7 @@ class FeedDecoder:
                 problems.append(F.when(raw.isNotNull() & ~J.is_number_or_null(raw),
                                        F.lit(f"{name} is not a number")))
             else:
-                columns.append(J.text(v, f"$.{name}").alias(name))
+                columns.append(J.scalar_text(v, f"$.{name}").alias(name))
         return columns, problems
 
     def checked(self, messages: DataFrame) -> DataFrame:

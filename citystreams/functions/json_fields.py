@@ -14,25 +14,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-_END = "~end~"
+# Digits beyond which a parsed integer would turn into floating point.
+LONG_INTEGER = "[0-9]{39}"
 
 
 def parsed_once(frame: DataFrame, value_col: str, keep: list[str], name: str = "_v") -> DataFrame:
     """``frame`` with the VARIANT of ``value_col`` as column ``name``, or NULL
-    where the text is not exactly one valid JSON document.
+    where the text is not exactly one valid JSON document.  Column ``_long`` is
+    the text itself where it may hold an integer too long for a decimal.
 
     The parser ignores what follows a document, so the text is parsed as the
-    first element of a list that a marker closes.
+    first element of a list that the text's own hash closes; no text can hold
+    its own hash and so imitate the end.
 
-    The variant comes out of a one-element generator.  A filter on fields
-    read from it then stays above the generator, and each message is parsed
-    exactly once; a plain projection would let the optimizer copy the parse
-    into every predicate that reads a field.
+    Both the parse and that check come out of one-element generators.  A
+    filter on fields read from the variant then stays above them, and each
+    message is parsed and checked exactly once; plain projections would let the
+    optimizer copy them into every expression that reads a field.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit(f',"{_END}"]')))
-    once = frame.select(*keep, F.explode(F.array(listed)).alias(name))
-    closed = (F.try_variant_get(name, "$[1]", "string") == _END) & F.variant_get(name, "$[2]", "variant").isNull()
-    return once.withColumn(name, F.when(closed, F.variant_get(name, "$[0]", "variant")))
+    value = F.col(value_col)
+    mark = F.hex(F.xxhash64(value))
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]')))
+    long = F.when(value.rlike(LONG_INTEGER), value)
+    parsed = frame.select(*keep, F.explode(F.array(
+        F.struct(listed.alias("list"), mark.alias("mark"), long.alias("long")))).alias("_parsed"))
+    entries = F.col("_parsed.list")
+    closed = ((F.try_variant_get(entries, "$[1]", "string") == F.col("_parsed.mark"))
+              & F.variant_get(entries, "$[2]", "variant").isNull())
+    return parsed.select(*keep, F.col("_parsed.long").alias("_long"), F.explode(F.array(
+        F.when(closed, F.variant_get(entries, "$[0]", "variant")))).alias(name))
 
 
 def node(v: Column, path: str) -> Column:
@@ -51,6 +61,24 @@ def text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def scalar_text(v: Column, path: str) -> Column:
+    """``text`` for a frame of ``parsed_once``, whose integers keep all their
+    digits even where they are too long for a decimal."""
+    source = F.col("_long")
+    return F.when(source.isNotNull() & (F.schema_of_variant(node(v, path)) == "DOUBLE"),
+                  F.get_json_object(source, path)).otherwise(text(v, path))
+
+
+def plain_decimal(value: Column) -> Column:
+    """Shortest decimal text that reads back as the same double, without an
+    exponent wherever the number has at most 19 digits before the point."""
+    short, size = value.cast("string"), F.abs(value)
+    exact = F.when(size < 1, short.try_cast("decimal(38,30)").cast("string")).otherwise(
+        short.try_cast("decimal(38,18)").cast("string"))
+    return (F.when(~F.contains(short, F.lit("E")) | (size >= 1e19) | (size < 1e-12), short)
+            .otherwise(F.regexp_replace(exact, r"(\.[0-9]+?)0+$", "$1")))
+
+
 def is_object(v: Column) -> Column:
     """True when the variant is a JSON object (a cast that builds nothing)."""
     return F.try_variant_get(v, "$", "struct<>").isNotNull()

@@ -29,13 +29,13 @@ def unescape_html(text: Column) -> Column:
 
 
 def digits_or_minus_one(v: Column, path: str) -> Column:
-    return F.coalesce(J.text(v, path), F.lit("-1"))
+    return F.coalesce(J.scalar_text(v, path), F.lit("-1"))
 
 
 def coordinate_text(v: Column, index: int) -> Column:
     """Shortest decimal text of coordinates.coordinates[index], else Unknown."""
     value = F.try_variant_get(v, f"$.coordinates.coordinates[{index}]", "double")
-    return F.coalesce(value.cast("string"), F.lit(UNKNOWN))
+    return F.coalesce(J.plain_decimal(value), F.lit(UNKNOWN))
 
 
 def position(v: Column) -> tuple[Column, Column]:

@@ -90,3 +90,20 @@ def test_text_after_the_message_is_refused(spark):
 def test_line_break_after_an_intensity_is_refused(spark):
     row = spark.createDataFrame([("7\n",), ("7",)], "i string").select(intensity_problem(F.col("i"))).collect()
     assert [r[0] for r in row] == ["intensidad is not an integer", None]
+
+
+def test_text_after_the_object_and_long_integers(spark):
+    # Made-up payloads: text after the object, also one that closes a list itself.
+    values = [dict(URBAN, codigo=int("12345" * 8)), json.dumps(URBAN) + ',"~end~"]', json.dumps(URBAN) + ',1',
+              json.dumps(URBAN) + json.dumps(URBAN), json.dumps(URBAN) + " ]", f" {json.dumps(URBAN)} "]
+    frame = messages(spark, values)
+    accepted = {r["kafka_offset"]: r["codigo"] for r in decoders.URBAN.records(frame).collect()}
+    assert accepted == {0: "12345" * 8, 5: "U1"}
+    assert {r["reason"] for r in decoders.URBAN.rejects(frame).collect()} == {"not valid JSON"}
+
+
+def test_each_message_is_parsed_and_checked_once(spark):
+    frame = decoders.URBAN.decode(messages(spark, [URBAN]))
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_parse_json") + plan.count("parse_json(") <= 2
+    assert plan.count("$[1]") == 1

@@ -37,3 +37,10 @@ def test_sparse_posts_get_markers(spark):
     assert second["user"].asDict() == {"id_str": "-1", "followers_count": "-1", "friends_count": "-1",
                                        "lang": None, "location": None, "screenName": None}
     assert posts.post_rejects(frame).count() == 2
+
+
+def test_coordinates_are_written_without_an_exponent(spark):
+    points = [[-0.0005, 12345678.5], [-3.70379, 40.0], [1e-5, 0.0]]
+    frame = messages(spark, [{"id": i, "coordinates": {"coordinates": p}} for i, p in enumerate(points)])
+    rows = {r["id_str"]: (r["Xcoord"], r["Ycoord"]) for r in posts.decode_tweet(frame).collect()}
+    assert rows == {"0": ("12345678.5", "-0.0005"), "1": ("40.0", "-3.70379"), "2": ("0.0", "0.00001")}
