@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citystreams.llm import (
-    content_sort, decontamination, main_text, ngram_jaccard, packing, quality, secret_scan, sharding, suffix_tree, warc)
+    content_sort, decontamination, lexical_search, main_text, ngram_jaccard, packing, quality, secret_scan,
+    sentence_pieces, sharding, suffix_tree, vector_codes, warc)
 from citystreams.llm.storage import shared_path
 
 
@@ -92,3 +93,23 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, data_dir, "pages")
     return main_text.main_texts(pages, main_text.train(pages)).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-part code for every embedding, with its error."""
+    return vector_codes.compress(_table(spark, data_dir, "embeddings"))
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every text's token ids and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = sentence_pieces.decode_ids(sentence_pieces.encode_texts(_table(spark, data_dir, "documents"), model), model)
+    return texts.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
