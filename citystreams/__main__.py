@@ -24,22 +24,22 @@ from citystreams import schemas, session
 from citystreams.plans import jobs
 from citystreams.sinks import fanout
 from citystreams.sources import topics
-from citystreams.streaming import jobs as streams
+from citystreams.streaming import launch
 
 
 def run_stream(spark, args: argparse.Namespace) -> None:
     """Run a job as a stream until it ends or is stopped."""
-    feeds = streams.JOB_TOPICS[jobs.job_by_name(args.job).name]
+    open_topic = None
     if args.source_dir:
-        frames = {f: topics.read_topic_stream(spark, f"{args.source_dir.rstrip('/')}/{f}") for f in feeds}
-        trigger = {"availableNow": True}
-    else:
-        frames = {f: topics.read_kafka_topic(spark, args.kafka_servers, schemas.LIVE_TOPICS[f]) for f in feeds}
-        trigger = {"processingTime": "1 second"}
-    for query in streams.start_job(spark, args.job, frames, args.data_dir, args.output_dir, args.checkpoint_dir,
-                                   sinks=args.sinks, trigger=trigger, topic=args.topic,
-                                   kafka_servers=args.kafka_servers, index_host=args.index_host):
+        feed_of = {topic: feed for feed, topic in schemas.LIVE_TOPICS.items()}
+        open_topic = lambda topic: topics.read_topic_stream(spark, f"{args.source_dir.rstrip('/')}/{feed_of[topic]}")
+    started = launch.start_named(spark, args.job, args.data_dir, args.output_dir, args.checkpoint_dir, sinks=args.sinks,
+                                 open_topic=open_topic, topic=args.topic, kafka_servers=args.kafka_servers,
+                                 index_host=args.index_host)
+    for query in started.queries:
         query.awaitTermination()
+    report = launch.stream_report(spark, [started]).first()
+    print(json.dumps(report.asDict()))
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -161,11 +161,16 @@ def sliding_integer_mean(readings: DataFrame, keys: list[str], size_s: int = 300
         *keys, F.timestamp_micros(F.col("_m") * F.col("_slide") * MICROS).alias("window_end"), "mean")
 
 
-def average_windows(buckets: DataFrame, keys: list[str], size_s: int, slide_s: int,
-                    block: int = 3600) -> DataFrame:
-    """Windowed averages from buckets with ``_b``, ``_total`` and ``_n``."""
-    totals = window_totals(buckets, keys, ["_total", "_n"], size_s // slide_s, block)
-    return explode_spans(totals.where(F.col("_n") > 0)).select(
+def average_spans(buckets: DataFrame, keys: list[str], size_s: int, slide_s: int,
+                  block: int = 3600) -> DataFrame:
+    """Spans of windows with equal ``_total`` and ``_n`` from buckets with
+    ``_b``, ``_total`` and ``_n``; window ``m`` ends at ``m * slide_s``."""
+    return window_totals(buckets, keys, ["_total", "_n"], size_s // slide_s, block).where(F.col("_n") > 0)
+
+
+def explode_averages(spans: DataFrame, keys: list[str], slide_s: int) -> DataFrame:
+    """One row per window of ``average_spans``: keys, window_end, mean."""
+    return explode_spans(spans).select(
         *keys,
         F.timestamp_micros(F.col("_m") * (slide_s * MICROS)).alias("window_end"),
         (F.col("_total") / F.col("_n")).alias("mean"))
@@ -188,4 +193,4 @@ def sliding_average(values: DataFrame, keys: list[str], size_s: int = 300, slide
                .groupBy(*keys, "_b")
                .agg(F.sum(F.col(value_col).cast("double")).alias("_total"),
                     F.count(value_col).alias("_n")))
-    return average_windows(buckets, keys, size_s, slide_s, block)
+    return explode_averages(average_spans(buckets, keys, size_s, slide_s, block), keys, slide_s)

@@ -93,10 +93,10 @@ def station_means(tagged_means: DataFrame, window_s: int = WINDOW_S,
     return sliding.sliding_average(tagged_means, ["estacion"], window_s, slide_s)
 
 
-def station_means_from_spans(spans: DataFrame, window_s: int = WINDOW_S,
-                             slide_s: int = STATION_SLIDE_S, block: int = 3600) -> DataFrame:
-    """Station means straight from sensor-mean spans, without one row per
-    sensor and second.
+def station_mean_spans(spans: DataFrame, window_s: int = WINDOW_S,
+                       slide_s: int = STATION_SLIDE_S, block: int = 3600) -> DataFrame:
+    """Spans of equal station means (``_total`` / ``_n``) straight from
+    sensor-mean spans, without one row per sensor and second.
 
     ``spans`` has ``feed``, ``estacion``, ``_slide`` (the feed's slide in
     seconds), ``_from`` / ``_to`` window indexes and ``mean``.  Per station
@@ -119,7 +119,7 @@ def station_means_from_spans(spans: DataFrame, window_s: int = WINDOW_S,
                        F.floor((F.col("_m") * F.col("_slide") * sliding.MICROS - 1) / slide_us)
                        .cast("bigint").alias("_b"))
                .groupBy("estacion", "_b").agg(F.sum("_total").alias("_total"), F.sum("_n").alias("_n")))
-    return sliding.average_windows(buckets, ["estacion"], window_s, slide_s, block)
+    return sliding.average_spans(buckets, ["estacion"], window_s, slide_s, block)
 
 
 def mapped_intensities(intensities: DataFrame, proximity_rows: DataFrame,
@@ -210,7 +210,7 @@ class AirJob:
             F.timestamp_micros(F.col("_m") * F.col("_slide") * sliding.MICROS).alias("window_end"), "mean")
 
     def station_means(self) -> DataFrame:
-        return station_means_from_spans(self.mapped_sensor_spans())
+        return sliding.explode_averages(station_mean_spans(self.mapped_sensor_spans()), ["estacion"], STATION_SLIDE_S)
 
     def air_records(self) -> DataFrame:
         return decoders.AIR.records(self.tables.messages(schemas.AIR_TOPIC))

@@ -49,3 +49,9 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has made in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -96,6 +96,27 @@ def test_fanout_gives_every_sink_every_row(spark, scratch):
     assert got == {"elastic": 3, "file": 3, "kafka": 3}
 
 
+@pytest.mark.parametrize("sinks", ["elastic,file,kafka", "kafka,elastic"])
+def test_rows_are_computed_once_for_several_sinks(spark, scratch, sinks):
+    from citystreams.sinks import files
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    lines = spark.createDataFrame([('{"a":1}',)] * 5 + [("é",)], "value string").mapInPandas(counted, "value string")
+    got = {}
+    writers = {name: lambda rows, batch_id, name=name: got.update({name: sorted(r[0] for r in rows.collect())})
+               for name in ("elastic", "kafka")}
+    writers["file"] = lambda rows, batch_id: files.write_lines(rows, scratch, batch_id)
+    fanout.publish(lines, fanout.parse_sink_list(sinks), writers, 3, scratch)
+    assert got == {name: ['{"a":1}'] * 5 + ["é"] for name in ("elastic", "kafka")}
+    assert computed.value == 6
+    assert Path(scratch, "batch=3").exists() == ("file" in sinks)
+
+
 def test_resend_report_matches_brute_force(spark):
     import datetime as dt
     from collections import Counter
