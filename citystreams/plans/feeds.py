@@ -18,9 +18,10 @@ INTERURBAN = "interurban"
 class FeedTables:
     """Message frames and parsed lookups of a folder of ``<table>.parquet``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, proximity_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.proximity_dir = proximity_dir or data_dir
 
     def messages(self, topic: str) -> DataFrame:
         return topics.read_topic_table(self.spark, self.data_dir, topic)
@@ -36,7 +37,10 @@ class FeedTables:
         return catalogs.scan_station_catalog(self.lines(schemas.STATION_CATALOG))
 
     def proximity_lines(self) -> DataFrame:
-        return catalogs.scan_proximity(self.lines(schemas.PROXIMITY))
+        """Station-to-sensor lists, from another folder where one is given."""
+        if self.proximity_dir == self.data_dir:
+            return catalogs.scan_proximity(self.lines(schemas.PROXIMITY))
+        return catalogs.scan_proximity(catalogs.read_lookup_table(self.spark, self.proximity_dir, schemas.PROXIMITY))
 
     @cached_property
     def urban_records(self) -> DataFrame:
