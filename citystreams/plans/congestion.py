@@ -67,7 +67,12 @@ def congestion_episodes(levels: DataFrame, congested: tuple[str, ...] = CONGESTE
         F.when(F.col("valued") > 0, F.col("total") / F.col("valued")).alias("mean_intensity"))
 
 
+def located_episodes(tables: FeedTables) -> DataFrame:
+    """Episodes of both traffic feeds with each sensor's name and position, and
+    whether the catalogue has the sensor (``matched``)."""
+    return lookups.attach_sensor(congestion_episodes(service_levels(tables)), tables.sensor_catalog_lines()).drop("gid")
+
+
 def traffic_congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Episodes of both traffic feeds with each sensor's name and position."""
-    tables = FeedTables(spark, data_dir)
-    return lookups.attach_sensor(congestion_episodes(service_levels(tables)), tables.sensor_catalog_lines()).drop("matched", "gid")
+    """Where and when traffic jammed, sensor by sensor."""
+    return located_episodes(FeedTables(spark, data_dir)).drop("matched")

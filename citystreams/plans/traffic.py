@@ -22,16 +22,18 @@ URBAN_TYPE = "495"
 INTERURBAN_TYPE = "494"
 
 
-def enrich_traffic(readings: DataFrame, catalog_rows: DataFrame) -> DataFrame:
+def enrich_traffic(readings: DataFrame, catalog_rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Feed-tagged readings to the common output schema.
 
     ``readings`` has ``feed``, ``codigo``, ``timestamp``, ``intensidad``,
     ``carga``, ``error`` and ``velocidad``; ``catalog_rows`` is the scanned
-    catalogues with their ``catalog`` tag.
+    catalogues with their ``catalog`` tag.  ``keep`` names input columns to
+    carry along.
     """
     matched = lookups.attach_sensor(readings, catalog_rows)
     urban = F.col("feed") == URBAN
     return matched.select(
+        *(keep or []),
         F.col("gid").alias("idelem"),
         F.col("codigo").alias("identif"),
         "nombre",
