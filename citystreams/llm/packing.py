@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import array
 import functools
 import os
 import re
@@ -22,6 +23,16 @@ KNOWN_WORDS = 600_000
 WORD_END = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s|\Z)")
 #: Stands between words that are encoded together; it has a token of its own.
 MARK = "\x01"
+#: Lower-case letters before this one have a single form and are never split
+#: from each other, so words of them need no preparation.
+PLAIN_BELOW = "\u0250"
+
+
+def byte_characters() -> dict[int, str]:
+    """The printable character that stands for each byte in the vocabulary."""
+    same = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    moved = (b for b in range(256) if b not in same)
+    return {b: chr(b) for b in same} | {b: chr(256 + i) for i, b in enumerate(moved)}
 
 
 class WordTokens:
@@ -37,6 +48,7 @@ class WordTokens:
         self.end = np.array([end_id], "<u4").tobytes()
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
+        self.characters = byte_characters()
 
     def ids(self, text: str) -> bytes:
         raw = text.encode()
@@ -51,9 +63,22 @@ class WordTokens:
             self.learn(new)
         return b"".join(map(self.known.__getitem__, words)) + self.end
 
-
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words in one string, and cut its ids at the marks."""
+        """Encode new words: those of plain letters by the model alone, which
+        leaves out the tokenizer's own preparation, and the others by all of it."""
+        merge, others = self.tokenizer.model.tokenize, []
+        for word in words:
+            text = word.decode()
+            if text.isalpha() and text == text.lower() and max(text) < PLAIN_BELOW:
+                spelt = text if text.isascii() else word.decode("latin-1").translate(self.characters)
+                self.known[word] = array.array("I", [t.id for t in merge(spelt)]).tobytes()
+            else:
+                others.append(word)
+        if others:
+            self.learn_together(others)
+
+    def learn_together(self, words: list[bytes]) -> None:
+        """Encode words in one string, and cut its ids at the marks."""
         text = f" {MARK} ".join([w.decode() for w in words])
         if text.count(MARK) >= len(words) or len(self.mark) != 1:  # a word holds the mark itself
             found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
