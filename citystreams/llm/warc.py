@@ -91,10 +91,13 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     Files are read in splits, cut wherever the record magic occurs, be it inside
     a payload. Each cut is a candidate record whose header names where the next
     one begins. Only candidates on the chain from the start of the file are
-    records; the pieces in between belong to the payload before them."""
-    pieces = spark.read.option("lineSep", MAGIC).text(path).select(
+    records; the pieces in between belong to the payload before them.
+
+    The pieces are numbered in a written table. Spark cuts files by the cores
+    that it has at the time, so a second reading could number them differently."""
+    pieces = stored(spark.read.option("lineSep", MAGIC).text(path).select(
         F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("piece"), "value")
+        F.monotonically_increasing_id().alias("piece"), "value"), "pieces")
     head = F.substring_index("value", GAP, 1)
     size = F.expr(r"try_cast(regexp_extract(head, '(?i)(?:^|\r\n)Content-Length: *([0-9]+)', 1) as bigint)")
     before = Window.partitionBy("file").orderBy("block", "piece")

@@ -89,6 +89,20 @@ def test_archives_return_their_pages(spark, scratch):
     assert {bytes(r.payload).decode() for r in records.collect()} == {h or "" for h in html}
 
 
+def test_archives_survive_a_change_of_cores(spark, scratch):
+    pages = spark.range(4000).selectExpr("id as page_id", "'u' as url", "repeat(concat('page ', id, ' '), 200) as html")
+    warc.write_archive(pages.coalesce(1), scratch)
+    cores = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(cores, 2)
+        records = warc.read_archive(spark, scratch)
+        spark.conf.set(cores, 8)  # as when executors join while the job runs
+        found = warc.page_records(records).select("page_id").collect()
+    finally:
+        spark.conf.unset(cores)
+    assert sorted(r.page_id for r in found) == list(range(4000))
+
+
 def test_contexts_raise_held_out_likelihood(spark):
     phrases = ["the red fox runs home", "a small boat sails north", "we count every single word"]
     draw = random.Random(1)
@@ -132,6 +146,25 @@ def test_packing_keeps_every_token(spark):
     assert max(ends.values()) <= packing.SEQUENCE
 
 
+def test_word_tokens_equal_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    own, mine, draw = Tokenizer.from_file(path), packing.WordTokens(path, 1), random.Random(4)
+    letters = "aeiostn" * 3 + "éèüßÉÜñŷǆǅİıſ" + "жд中ªº'.,;5 "
+    for _ in range(3000):
+        text = "".join(draw.choice(letters) for _ in range(draw.randrange(30)))
+        assert np.frombuffer(mine.ids(text), "<u4").tolist() == own.encode(text, add_special_tokens=False).ids + [1], text
+
+
+def test_pipeline_ignores_benchmark_items_without_a_full_passage(spark, scratch):
+    import corpus_pipeline
+    passage = " ".join(words(21, 12))
+    spark.createDataFrame([(1, "word"), (2, passage), (3, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = docs_of(spark, ["one word here", f"before {passage} after", None, ""])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()) == [0, 2, 3]
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs.where("false"), scratch).count() == 0
+
+
 def test_shards_are_even_and_keep_equal_texts(spark):
     texts = [" ".join(words(i, 1 + i % 50)) for i in range(300)] + ["again"] * 20 + [None, ""]
     rows = sharding.shard_documents(docs_of(spark, texts), shards=4, batch=40).collect()
