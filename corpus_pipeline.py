@@ -46,8 +46,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
-    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    """Drop the documents that share a full passage with a benchmark item.
+
+    Items too short for one, such as one-word answers, are no evidence."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet").where(
+        F.size(decontamination.words_of(F.col("text"))) >= decontamination.SPAN)
     return _without(docs, decontamination.contamination(docs, items).where("contaminated"))
 
 
