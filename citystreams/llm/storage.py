@@ -16,11 +16,11 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` once as Parquet to the shared folder and read them back.
 
     Later steps start from the written table, so a lost executor costs only
     the step at hand, and a table used twice is computed once."""
     path = shared_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -97,7 +97,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     that it has at the time, so a second reading could number them differently."""
     pieces = stored(spark.read.option("lineSep", MAGIC).text(path).select(
         F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("piece"), "value"), "pieces")
+        F.monotonically_increasing_id().alias("piece"), "value"), "pieces", "zstd")
     head = F.substring_index("value", GAP, 1)
     size = F.expr(r"try_cast(regexp_extract(head, '(?i)(?:^|\r\n)Content-Length: *([0-9]+)', 1) as bigint)")
     before = Window.partitionBy("file").orderBy("block", "piece")
