@@ -10,11 +10,9 @@ import pytest
 
 from citystreams import schemas
 from citystreams.functions import places
-from citystreams.functions.readings import INTEGER_TEXT
-from citystreams.plans import air, congestion, mobility, post_context, proximity, records, reemit
+from citystreams.plans import air, congestion, mobility, post_context, proximity, records
 from citystreams.plans.feeds import FeedTables
 from citystreams.sources import topics
-from tests.helpers import message_rows, write_tables
 
 UTC = dt.timezone.utc
 
