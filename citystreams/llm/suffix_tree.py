@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,197 +22,225 @@ LEAST = 5
 DEPTH = 8
 #: Decimal digits per token by which a context must tell more than its parent.
 DIVERGENCE = 0.01
-#: Entries that make up at least one in so many training tokens are also held in
-#: memory while texts are scored; all others are looked up in the stored table.
-CACHED = 1 << 20
-#: Sequences up to this length are counted one length at a time, so that longer
-#: ones are only counted where all their parts are frequent.
+#: The most frequent entries are held in memory while texts are scored, at most
+#: so many; all others are looked up in the stored tables.
+CACHED = 1 << 21
+#: Up to this length most sequences are rare, so they are counted by code alone
+#: before the frequent ones are described.
 STEPPED = 3
-#: Bits of a filter. A fuller filter lets more through, which costs time only.
-BITS = 1 << 27
+#: Bits of a filter, at most. A fuller filter lets more through, which costs time only.
+BITS = 1 << 29
 #: Tokens that a task counts before it passes its counts on.
 HELD = 4_000_000
 #: Texts that are looked at together.
 TEXTS = 500
 END = np.uint64(0x5DEECE66D)
 MIX = np.uint64(0x9E3779B97F4A7C15)
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Words are hashed as polynomials over these values of their bytes; A-Z count as a-z.
+VALUES = np.array([xxhash.xxh3_64_intdigest(bytes([byte]).lower()) for byte in range(256)], np.uint64)
+FACTOR = 0xD6E8FEB86659FD93
+#: Bytes whose prefix sums are held at a time.
+PIECE = 1 << 16
+
+
+def _powers(factor: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(PIECE - 1, factor % 2**64, np.uint64)], dtype=np.uint64)
+
+
+POWERS, FAR_POWERS = _powers(FACTOR), _powers(pow(FACTOR, PIECE, 2**64))
+INVERSES, FAR_INVERSES = _powers(pow(FACTOR, -1, 2**64)), _powers(pow(FACTOR, -PIECE, 2**64))
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each word, from the sums up to its start and its end."""
+    before, after = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
+    carry = np.uint64(0)
+    for piece, first in enumerate(range(0, len(data), PIECE)):
+        own = VALUES[data[first:first + PIECE]]
+        sums = np.cumsum(own * POWERS[:len(own)], dtype=np.uint64) * FAR_POWERS[piece] + carry
+        for edges, out in ((starts, before), (ends, after)):
+            low, high = np.searchsorted(edges, [first + 1, first + len(own) + 1])
+            out[low:high] = sums[edges[low:high] - first - 1]
+        carry = sums[-1]
+    codes = (after - before) * INVERSES[starts % PIECE] * FAR_INVERSES[starts // PIECE]
+    codes = (codes ^ (codes >> np.uint64(32))) * MIX
+    return codes ^ (codes >> np.uint64(29))
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts, each text closed by the end token, and
-    the place where each text starts."""
-    words = [(text or "").encode().lower().split() for text in texts.to_pylist()]
-    ends = np.cumsum([len(own) + 1 for own in words]) - 1
-    found = np.full(int(ends[-1]) + 1 if len(ends) else 0, END, np.uint64)
-    inside = np.ones(len(found), bool)
-    inside[ends] = False
-    found[inside] = np.fromiter((xxhash.xxh3_64_intdigest(w) for own in words for w in own), np.uint64, len(found) - len(words))
-    return found, np.r_[0, ends[:-1] + 1]
+    the place where each text starts. A null text has no words."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    if not len(texts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]]
+    bounds = bounds - bounds[0]
+    inside = ~SPACE[data]
+    apart = np.zeros(len(data) + 1, bool)
+    apart[bounds] = True
+    starts = np.flatnonzero(inside & (apart[:-1] | ~np.r_[False, inside[:-1]][:len(inside)]))
+    ends = np.flatnonzero(inside & (apart[1:] | ~np.r_[inside[1:], False][:len(inside)])) + 1
+    closed = np.cumsum(np.diff(np.searchsorted(starts, bounds)) + 1) - 1
+    found = np.full(int(closed[-1]) + 1, END, np.uint64)
+    word = np.ones(len(found), bool)
+    word[closed] = False
+    found[word] = _word_hashes(data, starts, ends)
+    return found, np.r_[0, closed[:-1] + 1]
+
+
+def runs(found: np.ndarray, starts: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from one: the code of the run of tokens that ends at each
+    place, and whether the run lies within one text."""
+    place = np.arange(len(found)) - np.repeat(starts, np.diff(np.r_[starts, len(found)]))
+    codes = found
+    for length in range(longest):
+        yield codes, place >= length
+        codes = np.r_[np.uint64(0), (codes[:-1] ^ (codes[:-1] >> np.uint64(29))) * MIX][:len(found)] + found
 
 
 def _passes(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Whether each code may be in the filter; those added always are."""
-    at = codes & np.uint64(BITS - 1)
+    at = codes & np.uint64(64 * len(bits) - 1)
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _filter(entries: DataFrame) -> np.ndarray:
-    """A filter of the codes that occur LEAST times."""
-    at = F.col("code").bitwiseAND(BITS - 1)
-    table = entries.where(F.col("count") >= LEAST).groupBy(F.shiftright(at, 6).alias("at")).agg(
+def _filter(codes: DataFrame, total: int) -> np.ndarray:
+    """A filter of the column ``code``, sized for a corpus of ``total`` tokens."""
+    size = min(BITS, 1 << max(10, (4 * total).bit_length()))
+    at = F.col("code").bitwiseAND(size - 1)
+    table = codes.groupBy(F.shiftright(at, 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(BITS // 64, np.uint64)
+    bits = np.zeros(size // 64, np.uint64)
     bits[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     return bits
 
 
-def sequences(found: np.ndarray, bits: np.ndarray, filtered: int, longest: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each length from two: the places where a sequence ends whose parts may
-    all be frequent, its code, and those of the sequence without its last and
-    without its first token. ``bits`` knows lengths up to ``filtered``."""
-    codes, alive = found, _passes(bits, found)
-    for length in range(2, longest + 1):
-        both = alive[1:] & alive[:-1]
-        if length == 2:
-            both &= found[:-1] != END
-        at = np.flatnonzero(both) + 1
-        context, shorter = codes[at - 1], codes[at]
-        own = (context ^ (context >> np.uint64(29))) * MIX + found[at]
-        if length <= filtered:
-            kept = _passes(bits, own)
-            at, own, context, shorter = at[kept], own[kept], context[kept], shorter[kept]
-        if not len(at):
-            return
-        yield at, own, context, shorter
-        codes, alive = np.zeros(len(found), np.uint64), np.zeros(len(found), bool)
-        codes[at], alive[at] = own, True
-
-
-def _counted(docs: DataFrame, bits: np.ndarray | None, length: int) -> DataFrame:
+def _counted(docs: DataFrame, length: int, filters: tuple[np.ndarray, ...] = (), described: bool = False) -> DataFrame:
     """``code`` and ``count`` of the sequences of one length over all documents;
-    tasks sum up their own first."""
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    tasks sum up their own first. The ``filters`` let a sequence pass by the code
+    of its context (it without the last token), of the rest without the first
+    token, and its own. ``described`` adds the first two codes as ``context`` and
+    ``shorter``."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    names = ["code", "context", "shorter"] if described else ["code"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
 
         def summed() -> pa.RecordBatch:
-            codes, counts = np.unique(np.concatenate(parts), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int64))], names=["code", "count"])
+            codes, *others = (np.concatenate(column) for column in zip(*parts))
+            codes, first, counts = np.unique(codes, return_index=True, return_counts=True)
+            columns = [codes, *(column[first] for column in others), counts.astype(np.int64)]
+            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=[*names, "count"])
 
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS):
-                found, _ = tokens(batch.column("text").slice(first, TEXTS))
-                if length > 1:
-                    last = [own for _, own, _, _ in sequences(found, shared.value, length - 1, length)][length - 2:]
-                    found = last[0] if last else found[:0]
-                parts.append(found)
-                held += len(found)
+                columns = [tokens(batch.column("text").slice(first, TEXTS))]
+                if length == 1:
+                    columns = [columns[0][0]]
+                else:
+                    (shorter, _), (codes, whole) = list(runs(*columns[0], length))[-2:]
+                    at = np.flatnonzero(whole)
+                    for bits, of, back in zip(shared.value, (shorter, shorter, codes), (1, 0, 0)):
+                        at = at[_passes(bits, of[at - back])]
+                    columns = [codes[at], shorter[at - 1], shorter[at]][:len(names)]
+                parts.append(columns)
+                held += len(columns[0])
                 if held >= HELD:
                     yield summed()
                     parts, held = [], 0
         if held:
             yield summed()
 
-    counts = docs.select("text").mapInArrow(count, "code long, count long")
-    return counts.groupBy("code").agg(F.sum("count").alias("count"))
-
-
-def _frequent(docs: DataFrame, bits: np.ndarray) -> DataFrame:
-    """All sequences of two to DEPTH + 1 tokens that occur LEAST times: length,
-    code, context (without the last token), shorter (without the first), count."""
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
-    names = ["length", "code", "context", "shorter", "count"]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = {}, 0
-
-        def summed() -> Iterator[pa.RecordBatch]:
-            for length, own in parts.items():
-                codes, context, shorter = (np.concatenate(column) for column in zip(*own))
-                codes, first, counts = np.unique(codes, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(codes), length, np.int32)), *(pa.array(c.view(np.int64)) for c in (codes, context[first], shorter[first])),
-                     pa.array(counts.astype(np.int64))], names=names)
-
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS):
-                found, _ = tokens(batch.column("text").slice(start, TEXTS))
-                for length, (_, *columns) in enumerate(sequences(found, shared.value, STEPPED, DEPTH + 1), 2):
-                    parts.setdefault(length, []).append(columns)
-                    held += len(columns[0])
-                if held >= HELD:
-                    yield from summed()
-                    parts, held = {}, 0
-        yield from summed()
-
-    counts = docs.select("text").mapInArrow(count, "length int, code long, context long, shorter long, count long")
-    return stored(counts.groupBy("length", "code").agg(
-        F.first("context").alias("context"), F.first("shorter").alias("shorter"), F.sum("count").alias("count"))
-        .where(F.col("count") >= LEAST), "sequences")
+    schema = ", ".join(f"{name} long" for name in [*names, "count"])
+    return docs.select("text").mapInArrow(count, schema).groupBy("code").agg(
+        *(F.first(name).alias(name) for name in names[1:]), F.sum("count").alias("count"))
 
 
 @dataclass
 class Tree:
-    """``entries`` holds for every word and kept sequence (``code``): its count,
-    whether it is a word, a word's ``base`` log10 probability, and ``gain``: what
-    each occurrence in a text adds to the text's log10 probability. ``bits`` is a
-    filter of all frequent words and sequences."""
+    """``entries`` lists words and kept sequences by ``code``, with their count,
+    whether the row stands for a word, and ``gain``: what each occurrence in a
+    text adds to the text's log10 probability beyond its single tokens. A code
+    may have several rows, whose gains add up. ``bits`` is a filter of all
+    sequences with a gain, ``longest`` their greatest length."""
     total: int
     distinct: int
     entries: DataFrame
     bits: np.ndarray
+    longest: int
 
     @property
     def unit(self) -> float:
         return self.total + 0.5 * (self.distinct + 1)
 
 
+def _diverging(rows: DataFrame) -> DataFrame:
+    """The contexts whose next-token distribution tells more than their parent's:
+    ``context``, ``seen`` and ``rest``, the change for all tokens not listed."""
+    sums = rows.groupBy("context").agg(
+        F.first("seen").alias("seen"), F.sum("count").alias("listed"), F.sum(F.pow(F.lit(10.0), "own")).alias("own"),
+        F.sum(F.pow(F.lit(10.0), "parent")).alias("parent"), F.sum(F.col("count") * (F.col("own") - F.col("parent"))).alias("told"))
+    rest = F.log10(F.greatest(1 - F.col("own"), 0.5 / F.col("seen")) / F.greatest(1 - F.col("parent"), F.lit(1e-9)))
+    return sums.withColumn("rest", rest).where(
+        F.col("told") + (F.col("seen") - F.col("listed")) * F.col("rest") >= DIVERGENCE * F.col("seen")).select("context", "seen", "rest")
+
+
 def learn(docs: DataFrame) -> Tree:
     """Count the training texts' sequences and keep the contexts whose next-token
     distribution diverges from that of their parent, the context without its
-    first word."""
-    words = stored(_counted(docs, None, 1), "word-counts")
+    first word. Only contexts below a kept parent are looked at, so the tree
+    stops growing where more words tell nothing new."""
+    words = stored(_counted(docs, 1), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    tree = Tree(total, distinct, words, _filter(words))
-    for length in range(2, STEPPED + 1):
-        tree.bits |= _filter(_counted(docs, tree.bits, length))
-    frequent = _frequent(docs, tree.bits)
-    tree.bits |= _filter(frequent.where(F.col("length") > STEPPED))
+    tree = Tree(total, distinct, words, np.zeros(16, np.uint64), 1)
     base = F.log10((F.col("count") + 0.5) / F.lit(tree.unit))
-    known = words.select("code", "count", base.alias("likelihood"))
-    parts = [words.select("code", "count", F.lit(1).alias("word"), base.alias("base"), F.lit(0.0).alias("gain"))]
-    entry = lambda gain: ("code", "count", F.lit(0).alias("word"), F.lit(0.0).alias("base"), gain.alias("gain"))
-    for length in range(2, 1 + (frequent.agg(F.max("length")).first()[0] or 1)):
-        # ``parent`` is the log10 probability of the last token after the shorter context.
+    row = lambda code, count, gain, word=0: (F.col(code).alias("code"), F.col(count).alias("count"), F.lit(word).alias("word"), gain.alias("gain"))
+    parts = [words.select(*row("code", "count", F.lit(0.0), 1))]
+    # Contexts to look at, and the last level's sequences with their log10 probability.
+    heads = words.where(F.col("count") >= LEAST)
+    known = heads.select("code", base.alias("likelihood"))
+    for length in range(2, DEPTH + 2):
+        filters = (_filter(heads, total), _filter(known, total))
+        if not filters[0].any():
+            break
+        if length <= STEPPED:
+            filters += (_filter(_counted(docs, length, filters).where(F.col("count") >= LEAST), total),)
         rows = stored(
-            frequent.where(F.col("length") == length).drop("length")
+            _counted(docs, length, filters, described=True).where(F.col("count") >= LEAST)
             .join(known.select(F.col("code").alias("shorter"), F.col("likelihood").alias("parent")), "shorter")
-            .join(known.select(F.col("code").alias("context"), F.col("count").alias("seen")), "context")
-            .select("code", "context", "count", "seen", "parent", F.log10((F.col("count") - 0.5) / F.col("seen")).alias("own")), "continuations")
-        sums = rows.groupBy("context").agg(
-            F.first("seen").alias("seen"), F.sum("count").alias("listed"), F.sum(F.pow(F.lit(10.0), "own")).alias("own"),
-            F.sum(F.pow(F.lit(10.0), "parent")).alias("parent"), F.sum(F.col("count") * (F.col("own") - F.col("parent"))).alias("told"))
-        # The change for all tokens not listed after the context.
-        rest = F.log10(F.greatest(1 - F.col("own"), 0.5 / F.col("seen")) / F.greatest(1 - F.col("parent"), F.lit(1e-9)))
-        contexts = sums.withColumn("rest", rest).where(
-            F.col("told") + (F.col("seen") - F.col("listed")) * F.col("rest") >= DIVERGENCE * F.col("seen"))
-        level = stored(rows.join(contexts.select("context", "rest"), "context", "left").select(
-            "code", "count", "context", "seen", "rest", F.when(F.col("rest").isNull(), F.col("parent")).otherwise(F.col("own")).alias("likelihood"),
-            (F.col("own") - F.col("parent") - F.col("rest")).alias("gain")), "level")
+            .join(heads.select(F.col("code").alias("context"), F.col("count").alias("seen")), "context")
+            .withColumn("own", F.log10((F.col("count") - 0.5) / F.col("seen"))), "continuations")
+        contexts = stored(_diverging(rows), "contexts")
+        listed = rows.join(contexts.select("context", "rest"), "context").select(
+            "code", "count", F.col("own").alias("likelihood"), (F.col("own") - F.col("parent") - F.col("rest")).alias("gain"))
+        known = stored(listed, "listed")
         # Each occurrence of a context adds ``rest``; a listed token after it makes up for that.
-        parts += [level.where("gain is not null").select(*entry(F.col("gain"))),
-                  level.where("rest is not null").groupBy(F.col("context").alias("code")).agg(
-                      F.first("seen").alias("count"), F.first("rest").alias("rest")).select(*entry(F.col("rest")))]
-        known = level.select("code", "count", "likelihood")
-    entries = parts[0]
-    for part in parts[1:]:
-        entries = entries.unionByName(part)
-    tree.entries = stored(entries.groupBy("code").agg(
-        F.max("count").alias("count"), F.max("word").alias("word"), F.sum("base").alias("base"), F.sum("gain").alias("gain")), "tree")
+        parts += [contexts.select(*row("context", "seen", F.col("rest"))), known.select(*row("code", "count", F.col("gain")))]
+        heads = rows.join(contexts.select(F.col("context").alias("shorter")), "shorter", "left_semi").select("code", "count")
+        tree.longest = length
+    tree.entries = reduce(DataFrame.unionByName, parts)
+    tree.bits = _filter(tree.entries.where("word = 0"), total)
     return tree
 
 
+def _most_frequent(tree: Tree) -> tuple[int, pa.Table]:
+    """The entries that are held in memory, one row a code, and their least count."""
+    size = F.floor(F.log2("count") * 16)
+    left, least = CACHED, 1 << 62
+    for bucket, rows in sorted(tree.entries.groupBy(size).count().collect(), reverse=True):  # at most 1,008 sizes
+        left -= rows
+        if left < 0:
+            break
+        least = bucket
+    held = tree.entries.where(size >= least).groupBy("code").agg(
+        F.max("word").alias("word"), F.max("count").alias("count"), F.sum("gain").alias("gain"))
+    return least, held.toArrow().sort_by("code")
+
+
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score each text under a model learned from the ``training`` texts.
 
@@ -224,26 +254,31 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     train_tokens, base_score, score. A null text is the end token alone. Without
     training texts every token is unknown. Repeated rows are scored alike."""
     tree = learn(training)
-    cached = tree.entries.where(F.col("count") * CACHED >= tree.total).toArrow().sort_by("code")  # at most CACHED rows a length
+    least, held = _most_frequent(tree)
+    word, count = held["word"].to_numpy().astype(bool), held["count"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast((
-        tree.bits, _filter(tree.entries.where("word = 0 or gain <> 0")),
-        cached["code"].to_numpy(), *(cached[name].to_numpy().astype(float) for name in ("word", "base", "gain"))))
+        tree.bits, held["code"].to_numpy(), word, np.where(word, np.log10((count + 0.5) / max(tree.unit, 0.5)), 0), held["gain"].to_numpy()))
+    longest = tree.longest
     schema = T.StructType([
         docs.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()),
         T.StructField("base", T.DoubleType()), T.StructField("gain", T.DoubleType()),
         T.StructField("rare", T.ArrayType(T.LongType()))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, telling, table, *values = shared.value
+        bits, table, *values = shared.value
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(first, TEXTS)
                 found, starts = tokens(part.column("text"))
-                places, codes = [np.arange(len(found))], [found]
-                for at, own, _, _ in sequences(found, bits, DEPTH + 1, DEPTH + 1):
-                    kept = _passes(telling, own)
-                    places.append(at[kept])
-                    codes.append(own[kept])
+                at = np.arange(len(found))
+                places, codes = [], []
+                # A sequence has a gain only if it has one without its first token, too.
+                for length, (own, whole) in enumerate(runs(found, starts, longest), 1):
+                    if length > 1:
+                        at = at[whole[at]]
+                        at = at[_passes(bits, own[at])]
+                    places.append(at)
+                    codes.append(own[at])
                 text = np.searchsorted(starts, np.concatenate(places), "right") - 1
                 codes = np.concatenate(codes).view(np.int64)
                 at = np.minimum(np.searchsorted(table, codes), max(0, len(table) - 1))
@@ -257,10 +292,12 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     rows = stored(docs.select("doc_id", "text").mapInArrow(score, schema).withColumn(
         "row", F.monotonically_increasing_id()), "token-scores")
-    # What is too rare to be held in memory is looked up in the stored table.
-    rare = rows.select("row", F.explode("rare").alias("code")).groupBy("row", "code").agg(F.count(F.lit(1)).alias("times"))
-    sums = rare.join(tree.entries, "code").groupBy("row").agg(*(
-        F.sum(F.col("times") * F.col(name)).alias(f"rare_{name}") for name in ("word", "base", "gain")))
+    # What is too rare to be held in memory is looked up in the stored tables.
+    rare = rows.select("row", F.explode("rare").alias("code"))
+    others = tree.entries.where(F.floor(F.log2("count") * 16) < least)
+    sums = rare.join(others, "code").groupBy("row").agg(
+        F.sum("word").alias("rare_word"), F.sum("gain").alias("rare_gain"),
+        F.sum(F.when(F.col("word") == 1, F.log10((F.col("count") + 0.5) / F.lit(tree.unit)))).alias("rare_base"))
     added = lambda name: F.coalesce(f"rare_{name}", F.lit(0))
     known = F.col("n_frequent") + added("word")
     base = F.col("base") + added("base") + (F.col("n_tokens") - known) * float(np.log10(0.5 / tree.unit))
