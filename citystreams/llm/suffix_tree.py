@@ -24,7 +24,7 @@ DEPTH = 8
 DIVERGENCE = 0.01
 #: The most frequent entries are held in memory while texts are scored, at most
 #: so many; all others are looked up in the stored tables.
-CACHED = 1 << 21
+CACHED = 1 << 20
 #: Up to this length most sequences are rare, so they are counted by code alone
 #: before the frequent ones are described.
 STEPPED = 3
@@ -107,9 +107,9 @@ def _passes(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _filter(codes: DataFrame, total: int) -> np.ndarray:
-    """A filter of the column ``code``, sized for a corpus of ``total`` tokens."""
-    size = min(BITS, 1 << max(10, (4 * total).bit_length()))
+def _filter(codes: DataFrame) -> np.ndarray:
+    """A filter of the column ``code`` of a stored table, with 16 to 32 bits a row."""
+    size = min(BITS, 1 << max(10, (16 * codes.count()).bit_length()))
     at = F.col("code").bitwiseAND(size - 1)
     table = codes.groupBy(F.shiftright(at, 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toArrow()
@@ -204,11 +204,11 @@ def learn(docs: DataFrame) -> Tree:
     heads = words.where(F.col("count") >= LEAST)
     known = heads.select("code", base.alias("likelihood"))
     for length in range(2, DEPTH + 2):
-        filters = (_filter(heads, total), _filter(known, total))
+        filters = (_filter(heads), _filter(known))
         if not filters[0].any():
             break
         if length <= STEPPED:
-            filters += (_filter(_counted(docs, length, filters).where(F.col("count") >= LEAST), total),)
+            filters += (_filter(stored(_counted(docs, length, filters).where(F.col("count") >= LEAST).select("code"), "frequent")),)
         rows = stored(
             _counted(docs, length, filters, described=True).where(F.col("count") >= LEAST)
             .join(known.select(F.col("code").alias("shorter"), F.col("likelihood").alias("parent")), "shorter")
@@ -223,7 +223,7 @@ def learn(docs: DataFrame) -> Tree:
         heads = rows.join(contexts.select(F.col("context").alias("shorter")), "shorter", "left_semi").select("code", "count")
         tree.longest = length
     tree.entries = reduce(DataFrame.unionByName, parts)
-    tree.bits = _filter(tree.entries.where("word = 0"), total)
+    tree.bits = _filter(tree.entries.where("word = 0"))
     return tree
 
 
@@ -255,17 +255,17 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     training texts every token is unknown. Repeated rows are scored alike."""
     tree = learn(training)
     least, held = _most_frequent(tree)
-    word, count = held["word"].to_numpy().astype(bool), held["count"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast((
-        tree.bits, held["code"].to_numpy(), word, np.where(word, np.log10((count + 0.5) / max(tree.unit, 0.5)), 0), held["gain"].to_numpy()))
-    longest = tree.longest
+    words = held["word"].to_numpy() * held["count"].to_numpy()  # a word's count, 0 for sequences
+    shared = docs.sparkSession.sparkContext.broadcast((tree.bits, held["code"].to_numpy(), words, held["gain"].to_numpy().astype(np.float32)))
+    longest, unit = tree.longest, tree.unit
     schema = T.StructType([
         docs.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()),
         T.StructField("base", T.DoubleType()), T.StructField("gain", T.DoubleType()),
         T.StructField("rare", T.ArrayType(T.LongType()))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, table, *values = shared.value
+        bits, table, words, gains = shared.value
+        values = words > 0, np.where(words > 0, np.log10((words + 0.5) / max(unit, 0.5)), 0), gains
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(first, TEXTS)
