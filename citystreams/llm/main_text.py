@@ -7,6 +7,7 @@ import math
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,11 @@ from pyspark.sql import types as T
 
 from citystreams.llm import sample_pages
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
+#: Comments, declarations and tags, each read once from front to back. Quotes
+#: count only where an attribute's value starts; one that is never closed ends
+#: with its tag. Markup that the page breaks off reaches to the end.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"""
+                    r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)""", re.S | re.A)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is never page text.
 UNSEEN = {"script", "style", "title", "noscript", "template", "iframe", "svg", "textarea", "select", "button", "object"}
@@ -47,7 +52,7 @@ class Block:
 def blocks_of(page: str) -> list[Block]:
     """Leaf blocks of text in page order, with the tags, classes and ids of
     their ancestors and some traits of the text as features."""
-    found, parts, stack = [], [], []
+    found, parts, stack, around = [], [], [], Counter()
     linked = at = 0
 
     def flush() -> None:
@@ -55,12 +60,20 @@ def blocks_of(page: str) -> list[Block]:
         text = " ".join("".join(parts).split())
         if text:
             words = text.count(" ") + 1
-            features = {name for _, names in stack for name in names}
+            features = set(around)
             features |= {f"words{min(5, words.bit_length())}", "linked" if 2 * linked > len(text) else "unlinked", "sentence" if text[-1] in ".!?\"”" else "phrase"}
             found.append(Block(text, features))
         parts.clear()
         linked = 0
 
+    def leave() -> str:
+        tag, names = stack.pop()
+        for name in names:
+            around[name] -= 1
+            if not around[name]:
+                del around[name]
+        return tag
+
     links = 0
     while at < len(page):
         tag = MARKUP.search(page, at)
@@ -85,14 +98,14 @@ def blocks_of(page: str) -> list[Block]:
             flush()
             links = 0
             if tag[1]:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == f"<{name}"), None)
-                if depth is not None:
-                    del stack[depth:]
+                while f"<{name}" in around and leave() != f"<{name}":
+                    pass
             elif name not in VOID:
                 if stack and stack[-1][0] in ("<p", f"<{name}" if name in ("li", "td", "tr", "dt", "dd", "option") else "<p"):
-                    stack.pop()
+                    leave()
                 names = {w for m in NAMED.findall(tag[3]) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w}
                 stack.append((f"<{name}", names | {f"<{name}"}))
+                around.update(stack[-1][1])
     flush()
     return found
 
