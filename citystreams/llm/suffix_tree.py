@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citystreams.llm.storage import stored
+from citystreams.llm.storage import shuffles_removed, stored
 
 #: Occurrences that a sequence needs to be kept, whatever the size of the corpus.
 LEAST = 5
@@ -120,9 +120,9 @@ def _filter(codes: DataFrame) -> np.ndarray:
 
 def _counted(docs: DataFrame, length: int, filters: tuple[np.ndarray, ...] = (), described: bool = False) -> DataFrame:
     """``code`` and ``count`` of the sequences of one length over all documents;
-    tasks sum up their own first. The ``filters`` let a sequence pass by the code
-    of its context (it without the last token), of the rest without the first
-    token, and its own. ``described`` adds the first two codes as ``context`` and
+    tasks sum up their own first. The first of the ``filters`` lets a sequence pass by
+    the codes of it without its last and without its first token, the second by
+    its own. ``described`` adds the first two codes as ``context`` and
     ``shorter``."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     names = ["code", "context", "shorter"] if described else ["code"]
@@ -144,8 +144,10 @@ def _counted(docs: DataFrame, length: int, filters: tuple[np.ndarray, ...] = (),
                 else:
                     (shorter, _), (codes, whole) = list(runs(*columns[0], length))[-2:]
                     at = np.flatnonzero(whole)
-                    for bits, of, back in zip(shared.value, (shorter, shorter, codes), (1, 0, 0)):
-                        at = at[_passes(bits, of[at - back])]
+                    alive = _passes(shared.value[0], shorter)
+                    at = at[alive[at] & alive[at - 1]]
+                    for bits in shared.value[1:]:
+                        at = at[_passes(bits, codes[at])]
                     columns = [codes[at], shorter[at - 1], shorter[at]][:len(names)]
                 parts.append(columns)
                 held += len(columns[0])
@@ -166,11 +168,13 @@ class Tree:
     whether the row stands for a word, and ``gain``: what each occurrence in a
     text adds to the text's log10 probability beyond its single tokens. A code
     may have several rows, whose gains add up. ``bits`` is a filter of all
-    sequences with a gain, ``longest`` their greatest length."""
+    frequent sequences, ``telling`` of those with a gain, and ``longest`` the
+    greatest length."""
     total: int
     distinct: int
     entries: DataFrame
     bits: np.ndarray
+    telling: np.ndarray
     longest: int
 
     @property
@@ -192,19 +196,19 @@ def _diverging(rows: DataFrame) -> DataFrame:
 def learn(docs: DataFrame) -> Tree:
     """Count the training texts' sequences and keep the contexts whose next-token
     distribution diverges from that of their parent, the context without its
-    first word. Only contexts below a kept parent are looked at, so the tree
-    stops growing where more words tell nothing new."""
+    first word. A context that tells nothing new may still have longer ones that
+    do, so all frequent sequences are looked at, one length at a time."""
     words = stored(_counted(docs, 1), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    tree = Tree(total, distinct, words, np.zeros(16, np.uint64), 1)
+    tree = Tree(total, distinct, words, np.zeros(16, np.uint64), np.zeros(16, np.uint64), 1)
     base = F.log10((F.col("count") + 0.5) / F.lit(tree.unit))
     row = lambda code, count, gain, word=0: (F.col(code).alias("code"), F.col(count).alias("count"), F.lit(word).alias("word"), gain.alias("gain"))
     parts = [words.select(*row("code", "count", F.lit(0.0), 1))]
-    # Contexts to look at, and the last level's sequences with their log10 probability.
-    heads = words.where(F.col("count") >= LEAST)
-    known = heads.select("code", base.alias("likelihood"))
+    # The frequent sequences of the last length, with the log10 probability of their last token.
+    known = words.where(F.col("count") >= LEAST).select("code", "count", base.alias("likelihood"))
+    frequent = []
     for length in range(2, DEPTH + 2):
-        filters = (_filter(heads), _filter(known))
+        filters = (_filter(known),)
         if not filters[0].any():
             break
         if length <= STEPPED:
@@ -212,18 +216,19 @@ def learn(docs: DataFrame) -> Tree:
         rows = stored(
             _counted(docs, length, filters, described=True).where(F.col("count") >= LEAST)
             .join(known.select(F.col("code").alias("shorter"), F.col("likelihood").alias("parent")), "shorter")
-            .join(heads.select(F.col("code").alias("context"), F.col("count").alias("seen")), "context")
+            .join(known.select(F.col("code").alias("context"), F.col("count").alias("seen")), "context")
             .withColumn("own", F.log10((F.col("count") - 0.5) / F.col("seen"))), "continuations")
         contexts = stored(_diverging(rows), "contexts")
-        listed = rows.join(contexts.select("context", "rest"), "context").select(
-            "code", "count", F.col("own").alias("likelihood"), (F.col("own") - F.col("parent") - F.col("rest")).alias("gain"))
-        known = stored(listed, "listed")
+        known = stored(rows.join(contexts.select("context", "rest"), "context", "left").select(
+            "code", "count", F.when(F.col("rest").isNull(), F.col("parent")).otherwise(F.col("own")).alias("likelihood"),
+            (F.col("own") - F.col("parent") - F.col("rest")).alias("gain")), "level")
         # Each occurrence of a context adds ``rest``; a listed token after it makes up for that.
-        parts += [contexts.select(*row("context", "seen", F.col("rest"))), known.select(*row("code", "count", F.col("gain")))]
-        heads = rows.join(contexts.select(F.col("context").alias("shorter")), "shorter", "left_semi").select("code", "count")
+        parts += [contexts.select(*row("context", "seen", F.col("rest"))), known.where("gain is not null").select(*row("code", "count", F.col("gain")))]
+        frequent.append(known.select("code"))
         tree.longest = length
     tree.entries = reduce(DataFrame.unionByName, parts)
-    tree.bits = _filter(tree.entries.where("word = 0"))
+    if frequent:
+        tree.bits, tree.telling = _filter(reduce(DataFrame.union, frequent)), _filter(tree.entries.where("word = 0"))
     return tree
 
 
@@ -253,10 +258,12 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     Returns per row of ``docs`` (doc_id, text): doc_id, n_tokens, n_known,
     train_tokens, base_score, score. A null text is the end token alone. Without
     training texts every token is unknown. Repeated rows are scored alike."""
-    tree = learn(training)
-    least, held = _most_frequent(tree)
+    with shuffles_removed(docs.sparkSession):
+        tree = learn(training)
+        least, held = _most_frequent(tree)
     words = held["word"].to_numpy() * held["count"].to_numpy()  # a word's count, 0 for sequences
-    shared = docs.sparkSession.sparkContext.broadcast((tree.bits, held["code"].to_numpy(), words, held["gain"].to_numpy().astype(np.float32)))
+    shared = docs.sparkSession.sparkContext.broadcast((
+        tree.bits, tree.telling, held["code"].to_numpy(), words, held["gain"].to_numpy().astype(np.float32)))
     longest, unit = tree.longest, tree.unit
     schema = T.StructType([
         docs.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()),
@@ -264,7 +271,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
         T.StructField("rare", T.ArrayType(T.LongType()))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, table, words, gains = shared.value
+        bits, telling, table, words, gains = shared.value
         values = words > 0, np.where(words > 0, np.log10((words + 0.5) / max(unit, 0.5)), 0), gains
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS):
@@ -272,13 +279,14 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                 found, starts = tokens(part.column("text"))
                 at = np.arange(len(found))
                 places, codes = [], []
-                # A sequence has a gain only if it has one without its first token, too.
+                # A sequence is frequent only if it is so without its first token, too.
                 for length, (own, whole) in enumerate(runs(found, starts, longest), 1):
                     if length > 1:
                         at = at[whole[at]]
                         at = at[_passes(bits, own[at])]
-                    places.append(at)
-                    codes.append(own[at])
+                    kept = at[_passes(telling, own[at])] if length > 1 else at
+                    places.append(kept)
+                    codes.append(own[kept])
                 text = np.searchsorted(starts, np.concatenate(places), "right") - 1
                 codes = np.concatenate(codes).view(np.int64)
                 at = np.minimum(np.searchsorted(table, codes), max(0, len(table) - 1))
