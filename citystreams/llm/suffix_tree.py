@@ -30,6 +30,9 @@ CACHED = 1 << 20
 STEPPED = 3
 #: Bits of a filter, at most. A fuller filter lets more through, which costs time only.
 BITS = 1 << 29
+#: Training tokens for each file of a stored table. Tables of sequences are read
+#: many times, so that many small files would cost more than their rows.
+FILE_TOKENS = 1 << 20
 #: Tokens that a task counts before it passes its counts on.
 HELD = 4_000_000
 #: Texts that are looked at together.
@@ -200,26 +203,27 @@ def learn(docs: DataFrame) -> Tree:
     do, so all frequent sequences are looked at, one length at a time."""
     words = stored(_counted(docs, 1), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    put = lambda rows, name: stored(rows.coalesce(1 + total // FILE_TOKENS), name)
     tree = Tree(total, distinct, words, np.zeros(16, np.uint64), np.zeros(16, np.uint64), 1)
     base = F.log10((F.col("count") + 0.5) / F.lit(tree.unit))
     row = lambda code, count, gain, word=0: (F.col(code).alias("code"), F.col(count).alias("count"), F.lit(word).alias("word"), gain.alias("gain"))
     parts = [words.select(*row("code", "count", F.lit(0.0), 1))]
     # The frequent sequences of the last length, with the log10 probability of their last token.
-    known = words.where(F.col("count") >= LEAST).select("code", "count", base.alias("likelihood"))
+    known = put(words.where(F.col("count") >= LEAST).select("code", "count", base.alias("likelihood")), "frequent-words")
     frequent = []
     for length in range(2, DEPTH + 2):
         filters = (_filter(known),)
         if not filters[0].any():
             break
         if length <= STEPPED:
-            filters += (_filter(stored(_counted(docs, length, filters).where(F.col("count") >= LEAST).select("code"), "frequent")),)
-        rows = stored(
+            filters += (_filter(put(_counted(docs, length, filters).where(F.col("count") >= LEAST).select("code"), "frequent")),)
+        rows = put(
             _counted(docs, length, filters, described=True).where(F.col("count") >= LEAST)
             .join(known.select(F.col("code").alias("shorter"), F.col("likelihood").alias("parent")), "shorter")
             .join(known.select(F.col("code").alias("context"), F.col("count").alias("seen")), "context")
             .withColumn("own", F.log10((F.col("count") - 0.5) / F.col("seen"))), "continuations")
-        contexts = stored(_diverging(rows), "contexts")
-        known = stored(rows.join(contexts.select("context", "rest"), "context", "left").select(
+        contexts = put(_diverging(rows), "contexts")
+        known = put(rows.join(contexts.select("context", "rest"), "context", "left").select(
             "code", "count", F.when(F.col("rest").isNull(), F.col("parent")).otherwise(F.col("own")).alias("likelihood"),
             (F.col("own") - F.col("parent") - F.col("rest")).alias("gain")), "level")
         # Each occurrence of a context adds ``rest``; a listed token after it makes up for that.
