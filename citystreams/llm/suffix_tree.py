@@ -104,6 +104,13 @@ def runs(found: np.ndarray, starts: np.ndarray, longest: int) -> Iterator[tuple[
         codes = np.r_[np.uint64(0), (codes[:-1] ^ (codes[:-1] >> np.uint64(29))) * MIX][:len(found)] + found
 
 
+def _order(codes: np.ndarray) -> np.ndarray:
+    """Places of the codes, sorted by all leading bits that a place number leaves
+    free. Sorting both as one number is far faster than an index sort."""
+    low = np.uint64((1 << len(codes).bit_length()) - 1)
+    return np.sort(codes & ~low | np.arange(len(codes), dtype=np.uint64)) & low
+
+
 def _passes(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Whether each code may be in the filter; those added always are."""
     at = codes & np.uint64(64 * len(bits) - 1)
@@ -134,9 +141,12 @@ def _counted(docs: DataFrame, length: int, filters: tuple[np.ndarray, ...] = (),
         parts, held = [], 0
 
         def summed() -> pa.RecordBatch:
-            codes, *others = (np.concatenate(column) for column in zip(*parts))
-            codes, first, counts = np.unique(codes, return_index=True, return_counts=True)
-            columns = [codes, *(column[first] for column in others), counts.astype(np.int64)]
+            columns = [np.concatenate(column) for column in zip(*parts)]
+            order = _order(columns[0])
+            codes = columns[0][order]
+            # Codes with equal leading bits may alternate; their rows add up in the shuffle.
+            edges = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+            columns = [*(column[order[edges]] for column in columns), np.diff(np.r_[edges, len(codes)])]
             return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=[*names, "count"])
 
         for batch in batches:
@@ -292,8 +302,10 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                     places.append(kept)
                     codes.append(own[kept])
                 text = np.searchsorted(starts, np.concatenate(places), "right") - 1
-                codes = np.concatenate(codes).view(np.int64)
-                at = np.minimum(np.searchsorted(table, codes), max(0, len(table) - 1))
+                codes = np.concatenate(codes)
+                order, at = _order(codes), np.zeros(len(codes), np.int64)
+                codes = codes.view(np.int64)
+                at[order] = np.minimum(np.searchsorted(table, codes[order]), max(0, len(table) - 1))
                 held = table[at] == codes if len(table) else np.zeros(len(codes), bool)
                 known, base, gain = (np.bincount(text[held], v[at[held]], len(starts)).astype(float) for v in values)
                 order = np.argsort(text[~held], kind="stable")
