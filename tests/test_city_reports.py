@@ -239,3 +239,18 @@ def test_nearest_station_over_several_blocks_and_none(spark):
             assert got[r["id_str"]] == min((great_circle(r["latitude"], r["longitude"], a, b), code) for code, a, b in stations)[1]
     alone = post_context.with_nearest_station(placed, frame.where("estacion = 'none'")).collect()
     assert len(alone) == 50 and alone[0]["codigoEst"] is None
+
+
+def test_context_of_posts_is_joined_without_a_broadcast(spark):
+    at = dt.datetime(2026, 3, 2, 7, tzinfo=UTC)
+    second = int(at.timestamp())
+    placed = spark.createDataFrame([("1", "hello", "S", 2.0, at)], "id_str string, text string, codigoEst string, distance double, arrival_ts timestamp")
+    readings = spark.createDataFrame(
+        [("S", "08", "2026-03-02", [("07", "5", "V")], 0, 1, at)],
+        "estacion string, magnitud string, fecha string, listaHoras array<struct<hora:string,valor:string,isValid:string>>, "
+        "kafka_partition int, kafka_offset long, arrival_ts timestamp")
+    spans = spark.createDataFrame([("S", second - 5, second + 5, 6.0, 2)], "estacion string, _from long, _to long, _total double, _n long")
+    found = post_context.with_city_context(placed, readings, spans)
+    (row,) = found.collect()
+    assert (row["valor"], row["nivelIntensidadTrafico"]) == ("5", 3.0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
