@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citystreams import session
@@ -15,33 +15,40 @@ NEIGHBOURS_M = 250.0
 SENSOR = ["feed", "codigo"]
 #: Clock periods in which episodes are compared.
 PERIOD_US = 600_000_000
+#: Clock periods in which a cell's episodes are joined to clumps.
+CLUMP_US = 3_600_000_000
+#: Grid cells to the width of the reach: any two sensors of one cell are neighbours.
+CELLS = 1.5
 
 
-def neighbouring_sensors(sensors: DataFrame, reach_m: float) -> DataFrame:
-    """Ordered pairs of sensors (``p``, ``q``) at most ``reach_m`` apart, from
-    ``sensor``, ``x`` and ``y``, joined on grid cells of that width."""
-    cell = lambda c: F.floor(F.col(c) / reach_m)
-    left = sensors.select(F.col("sensor").alias("p"), F.col("x").alias("px"), F.col("y").alias("py"),
-                          F.explode(F.sequence(cell("x") - 1, cell("x") + 1)).alias("i"), cell("y").alias("j0"))
-    left = left.withColumn("j", F.explode(F.sequence(F.col("j0") - 1, F.col("j0") + 1)))
-    right = sensors.select(F.col("sensor").alias("q"), "x", "y", cell("x").alias("i"), cell("y").alias("j"))
-    apart = F.sqrt((F.col("x") - F.col("px")) ** 2 + (F.col("y") - F.col("py")) ** 2)
-    return left.join(right, ["i", "j"]).where((F.col("p") < F.col("q")) & (apart <= reach_m)).select("p", "q")
+def clumps(placed: DataFrame, reach_m: float) -> DataFrame:
+    """``placed`` episodes (``episode``, ``x``, ``y``, ``s``, ``e``) with their
+    grid cell (``i``, ``j``) and ``clump``: the earliest of the cell's episodes that
+    follow each other without a gap, which all belong to one jam."""
+    cell = lambda c: F.floor(F.col(c) * CELLS / reach_m)
+    dealt = placed.withColumn("i", cell("x")).withColumn("j", cell("y")).withColumn("_block", F.floor(F.col("s") / CLUMP_US))
+    order = Window.partitionBy("i", "j", "_block").orderBy("episode")
+    reached = F.max("e").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = dealt.withColumn("_opens", F.when(F.coalesce(reached >= F.col("s"), F.lit(False)), None).otherwise(F.col("episode")))
+    return opens.withColumn("clump", F.last("_opens", ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_opens", "_block")
 
 
-def linked_episodes(episodes: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Pairs of episodes (``a``, ``b``) of neighbouring sensors that share an
-    instant. Both sides are joined on the sensors and the clock period in which
-    the later of the two began."""
-    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
-    dealt = episodes.select("episode", "sensor", start.alias("s"), end.alias("e"), F.explode(
-        F.sequence(F.floor(start / PERIOD_US), F.floor(end / PERIOD_US))).alias("period"))
-    one = neighbours.join(dealt.select(*[F.col(c).alias(f"{c}_p") for c in dealt.columns]), F.col("p") == F.col("sensor_p"))
-    other = dealt.select(*[F.col(c).alias(f"{c}_q") for c in dealt.columns])
-    shared = (F.col("s_p") <= F.col("e_q")) & (F.col("s_q") <= F.col("e_p"))
-    first = F.floor(F.greatest("s_p", "s_q") / PERIOD_US) == F.col("period_p")
-    return one.join(other, (F.col("q") == F.col("sensor_q")) & (F.col("period_p") == F.col("period_q"))).where(shared & first).select(
-        F.col("episode_p").alias("a"), F.col("episode_q").alias("b"))
+def linked_clumps(episodes: DataFrame, reach_m: float) -> DataFrame:
+    """Pairs of clumps (``a``, ``b``) with episodes at most ``reach_m`` apart that
+    share an instant. Episodes meet those of the cells around them, per clock
+    period; however many of two clumps are neighbours, one link is kept."""
+    dealt = episodes.select("clump", "x", "y", "s", "e", "i", "j", F.explode(
+        F.sequence(F.floor(F.col("s") / PERIOD_US), F.floor(F.col("e") / PERIOD_US))).alias("period"))
+    # Half of the cells around, and the own one: each pair of cells meets once.
+    around = [(i, j) for i in range(3) for j in range(-2, 3) if (i, j) >= (0, 0)]
+    step = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in around]))
+    one = dealt.withColumn("_step", step).select(
+        F.col("clump").alias("a"), F.col("x").alias("_x"), F.col("y").alias("_y"), F.col("s").alias("_s"), F.col("e").alias("_e"),
+        (F.col("i") + F.col("_step.i")).alias("i"), (F.col("j") + F.col("_step.j")).alias("j"), "period")
+    apart = F.sqrt((F.col("x") - F.col("_x")) ** 2 + (F.col("y") - F.col("_y")) ** 2)
+    return one.join(dealt.withColumnRenamed("clump", "b"), ["i", "j", "period"]).where(
+        (F.col("a") != F.col("b")) & (F.col("s") <= F.col("_e")) & (F.col("_s") <= F.col("e")) & (apart <= reach_m)).select("a", "b").distinct()
 
 
 def traffic_jams(episodes: DataFrame, reach_m: float = NEIGHBOURS_M) -> DataFrame:
@@ -54,10 +61,12 @@ def traffic_jams(episodes: DataFrame, reach_m: float = NEIGHBOURS_M) -> DataFram
                             places.plain_number(F.col("Xcoord")).alias("x"), places.plain_number(F.col("Ycoord")).alias("y"))
     # Without a catalogue match the position reads -1, -1.
     placed = F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("matched")
-    sensors = named.where(placed).select("sensor", "x", "y").distinct()
-    found = connected_components(linked_episodes(named, neighbouring_sensors(sensors, reach_m)))
-    member = named.join(found.withColumnRenamed("node", "episode"), "episode", "left").withColumn(
-        "component", F.coalesce("component", "episode"))
+    own = clumps(named.where(placed).select(
+        "episode", "x", "y", F.unix_micros("started_at").alias("s"), F.unix_micros("ended_at").alias("e")), reach_m)
+    found = connected_components(linked_clumps(own, reach_m))
+    joined = own.select("episode", "clump").join(found.withColumnRenamed("node", "clump"), "clump", "left").select(
+        "episode", F.coalesce("component", "clump").alias("component"))
+    member = named.join(joined, "episode", "left").withColumn("component", F.coalesce("component", "episode"))
     jams = member.groupBy("component").agg(
         F.max("ended_at").alias("ended_at"), F.count_distinct("sensor").alias("sensors"), F.sum("readings").alias("readings"))
     first = named.select(F.col("episode").alias("component"), "nombre", F.col("x").alias("x0"), F.col("y").alias("y0"))

@@ -61,3 +61,10 @@ def test_jams_equal_a_comparison_of_all_episodes(spark, data_root, name, reach_m
     assert len(got) == len(expected) > 0
     assert {(*tuple(r)[:7], round(r["reach"], 6)) for r in got} == expected
     assert links
+
+
+def test_links_do_not_grow_with_the_pairs_of_crowded_sensors(spark):
+    rows = [(f"{i:03d}", 10.0 + i % 2 * 200, 10.0, 1000 + i, 5000) for i in range(200)]
+    frame = spark.createDataFrame(rows, "episode string, x double, y double, s long, e long")
+    links = jams.linked_clumps(jams.clumps(frame, 250.0), 250.0)
+    assert [tuple(sorted(r)) for r in links.collect()] == [("000", "001")]
