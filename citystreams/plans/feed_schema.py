@@ -7,12 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citystreams import schemas
+from citystreams import schemas, session
 from citystreams.functions import decoders
 from citystreams.functions import json_fields as J
 from citystreams.plans.feeds import FeedTables
 
 NODES = "array<struct<path:string,value:variant>>"
+KINDS = "array<struct<path:string,type:string>>"
+#: Levels of nesting that one pass over a feed lists; the feeds' own fields need three.
+LEVELS = 4
 #: Paths that the post reduction reads; the other feeds' follow from their decoders.
 POST_PATHS = ["id", "text", "coordinates.coordinates[]", "place.fullName", "createdAt", "retweetCount", *[
     f"user.{name}" for name in ("id", "followers_count", "friends_count", "lang", "location", "screen_name")]]
@@ -32,10 +35,12 @@ def read_paths(feed: str) -> set[str]:
     return known
 
 
-def value_type(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
+def value_types(nodes: Column) -> Column:
+    """Path and type of each node."""
     names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    return F.coalesce(*[F.when(kind.startswith(k), F.lit(name)) for k, name in names.items()], F.lit("number"))
+    name = lambda kind: F.coalesce(*[F.when(kind.startswith(k), F.lit(name)) for k, name in names.items()], F.lit("number"))
+    kinds = F.transform(nodes, lambda n: F.struct(n["path"].alias("path"), F.schema_of_variant(n["value"]).alias("kind")))
+    return F.transform(kinds, lambda n: F.struct(n["path"].alias("path"), name(n["kind"]).alias("type")))
 
 
 def _below(node: Column) -> Column:
@@ -51,21 +56,31 @@ def _below(node: Column) -> Column:
 def fields_sent(messages: DataFrame, feed: str) -> DataFrame:
     """One row per path and type in a feed's messages, at any depth.
 
-    A message's own paths are listed level by level inside its row, so only the
-    counts per path are shuffled."""
+    A message's own paths are listed inside its row, ``LEVELS`` levels in one
+    pass, so only the counts per path are shuffled. Messages that go deeper are
+    counted under no path as well, and read again from there."""
     parsed = J.parsed_once(messages, "value", ["arrival_ts"])
     root = F.array(F.struct(F.lit("").alias("path"), F.col("_v").alias("value")))
-    level = parsed.where(J.is_object(F.col("_v"))).select("arrival_ts", F.flatten(F.transform(root, _below)).alias("nodes"))
+    rows = parsed.where(J.is_object(F.col("_v"))).select("arrival_ts", root.alias("nodes"))
     known, found = sorted(read_paths(feed)), None
     while True:
-        own = F.array_distinct(F.transform("nodes", lambda n: F.struct(n["path"].alias("path"), value_type(n["value"]).alias("type"))))
-        kinds = level.select("arrival_ts", F.explode(own).alias("f")).groupBy("f.path", "f.type").agg(
+        levels = [f"_level{n}" for n in range(LEVELS)]
+        for above, level in zip(["nodes", *levels], levels):
+            rows = rows.withColumn(level, F.flatten(F.transform(above, _below)))
+        last = value_types(F.col(levels[-1]))
+        goes_on = F.exists(last, lambda n: n["type"].isin("object", "array"))
+        deeper = F.when(goes_on, F.array(F.struct(F.lit(None).cast("string").alias("path"), F.lit("deeper").alias("type"))))
+        own = F.array_distinct(F.concat(*[value_types(F.col(c)) for c in levels], F.coalesce(deeper, F.array().cast(KINDS))))
+        kinds = rows.select("arrival_ts", F.explode(own).alias("f")).groupBy("f.path", "f.type").agg(
             F.count(F.lit(1)).alias("records"), F.min("arrival_ts").alias("first_seen"), F.max("arrival_ts").alias("last_seen"))
-        found = kinds if found is None else found.unionByName(kinds)
-        nested = level.where(F.exists("nodes", lambda n: value_type(n["value"]).isin("object", "array")))
-        if nested.isEmpty():
+        folder = session.new_scratch_folder(messages.sparkSession, "fields")
+        kinds.write.parquet(folder)
+        kinds = messages.sparkSession.read.schema(kinds.schema).parquet(folder)
+        named = kinds.where(F.col("path").isNotNull())
+        found = named if found is None else found.unionByName(named)
+        if kinds.where(F.col("path").isNull()).isEmpty():
             break
-        level = nested.select("arrival_ts", F.flatten(F.transform("nodes", _below)).alias("nodes"))
+        rows = rows.where(goes_on).select("arrival_ts", F.col(levels[-1]).alias("nodes"))
     # A key may itself contain the sign that joins keys.
     found = found.groupBy("path", "type").agg(F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"),
                                               F.max("last_seen").alias("last_seen"))

@@ -66,3 +66,13 @@ def write_tables(spark: SparkSession, folder: str, topics: dict | None = None, l
                  for i, x in enumerate(lookups.get(name, []))]
         spark.createDataFrame(lines, schemas.LOOKUP_LINE).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def counted(frame: DataFrame):
+    """``frame``, and an accumulator of how many of its rows have been read."""
+    seen = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(row):
+        seen.add(1)
+        return row
+    return frame.sparkSession.createDataFrame(frame.rdd.map(count), frame.schema), seen
