@@ -4,10 +4,13 @@ readings (made up for the test), for several time-block sizes."""
 import datetime as dt
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 
 from citystreams.operators import sliding
+from citystreams.streaming.sliding_state import SlidingWindowProcessor
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -66,3 +69,16 @@ def test_average_equals_brute_force(spark, readings, block):
     expected = {key: sum(vs) / len(vs) for key, vs in acc.items()}
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in expected)
+
+
+def test_state_is_read_and_written_once_for_new_rows():
+    state, handle, times = Mock(), Mock(), Mock()
+    state.get.return_value = None
+    times.getCurrentWatermarkInMs.return_value = 20_000
+    processor = SlidingWindowProcessor(["estacion"], 20, 10, "average")
+    processor.state, processor.handle = state, handle
+    sums = pd.DataFrame({"w_bucket": [1, 0], "w_total": [2.0, 4.0], "w_n": [1, 1]})
+    (out,) = processor.handleInputRows(("S",), iter([sums]), times)
+    assert list(out["mean"]) == [4.0, 3.0]
+    assert [call[0] for call in state.method_calls] == ["get", "update"]
+    assert state.update.call_args.args[0][:2] == ([1], [2.0])
