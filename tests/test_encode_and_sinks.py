@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from citystreams import schemas
 from citystreams.functions import decoders, encode, posts
+from citystreams.plans import jobs
+from citystreams.plans.feeds import FeedTables
 from citystreams.sinks import fanout, files, kafka, search_index
-from tests.helpers import messages
+from tests.helpers import counted, message_rows, messages, write_tables
 from tests.test_decoders import BIKE, BUS, URBAN
 from tests.test_posts import POST
 
@@ -158,3 +161,19 @@ def test_silent_periods_match_brute_force(spark, block):
         secs = sorted(secs)
         expected += [(feed, code, b - a) for a, b in zip(secs, secs[1:]) if b - a > 100]
     assert got == sorted(expected, key=order)
+
+
+def test_job_frees_its_messages_of_repeats_once(spark, scratch, monkeypatch):
+    reading = {name: "1" for name in schemas.URBAN_TRAFFIC_FIELDS}
+    folder = write_tables(spark, f"{scratch}/in", topics={schemas.URBAN_TOPIC: message_rows([reading, "{"])})
+    made, whole = [], FeedTables.messages
+
+    def messages_of(self, topic):
+        frame, seen = counted(whole(self, topic))
+        made.append(seen)
+        return frame
+
+    monkeypatch.setattr(FeedTables, "messages", messages_of)
+    report = jobs.run_job(spark, "TRAFFIC", folder, f"{scratch}/out", sinks="file")
+    assert sum(seen.value for seen in made) == 2
+    assert files.read_lines(spark, report["output"]).count() == 1
