@@ -68,6 +68,15 @@ def test_traffic_job_runs_with_file_sink_and_archives(spark, traffic_dir, scratc
         jobs.run_job(spark, "traffic", traffic_dir, scratch, sinks="file,ftp")
 
 
+def test_archives_are_compressed_and_read_back_whole(spark, scratch):
+    lines = spark.range(2000).selectExpr("concat('{\"codigo\":\"', id, '\",\"error\":\"N\"}') AS value")
+    jobs.write_archives({"raw": lines}, scratch, "r1")
+    folder = files.run_folder(scratch, "r1", "raw")
+    assert {r["value"] for r in files.read_lines(spark, folder).collect()} == {r["value"] for r in lines.collect()}
+    stored = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).selectExpr("sum(length)")
+    assert stored.first()[0] < lines.selectExpr("sum(length(value))").first()[0] / 3
+
+
 @pytest.fixture(scope="module")
 def air_dir(spark):
     from citystreams import session
