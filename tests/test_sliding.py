@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from citystreams.operators import sliding
-from citystreams.streaming.sliding_state import SlidingWindowProcessor
+from citystreams.streaming.sliding_state import SlidingWindowProcessor, SpanAverageProcessor
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -82,3 +82,24 @@ def test_state_is_read_and_written_once_for_new_rows():
     assert list(out["mean"]) == [4.0, 3.0]
     assert [call[0] for call in state.method_calls] == ["get", "update"]
     assert state.update.call_args.args[0][:2] == ([1], [2.0])
+
+
+def test_equal_windows_leave_as_one_span_and_average_as_each_window():
+    state, times = Mock(), Mock()
+    state.get.return_value = None
+    times.getCurrentWatermarkInMs.return_value = 600_000
+    sensor = SlidingWindowProcessor(["codigo"], 300, 1, "integer_mean")
+    station = SpanAverageProcessor(["estacion"], 300, 1)
+    sensor.state, sensor.handle, station.state, station.handle = state, Mock(), state, Mock()
+    sums = pd.DataFrame({"w_bucket": [0], "w_sum": [7], "w_rows": [2], "w_valued": [1]})
+    (spans,) = sensor.handleInputRows(("U1",), iter([sums]), times)
+    assert spans[["first", "last", "mean"]].values.tolist() == [[1, 300, 3]]
+    # A second sensor reports every 10 s: windows that end at 10 and 20 s.
+    other = pd.DataFrame({"w_slide": [10], "first": [1], "last": [2], "mean": [9.0]})
+    (out,) = station.handleInputRows(("S",), iter([spans.assign(w_slide=1), other]), times)
+    ends = [int(t.timestamp()) for t in out["window_end"]]
+    expected = []
+    for end in ends:
+        means = [3.0] * (min(end, 300) - max(end - 300, 0)) + [9.0 for e in (10, 20) if end - 300 < e <= end]
+        expected.append(sum(means) / len(means))
+    assert ends == list(range(1, 600)) and list(out["mean"]) == pytest.approx(expected)
