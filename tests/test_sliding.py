@@ -103,3 +103,20 @@ def test_equal_windows_leave_as_one_span_and_average_as_each_window():
         means = [3.0] * (min(end, 300) - max(end - 300, 0)) + [9.0 for e in (10, 20) if end - 300 < e <= end]
         expected.append(sum(means) / len(means))
     assert ends == list(range(1, 600)) and list(out["mean"]) == pytest.approx(expected)
+
+
+def test_members_of_one_state_have_windows_of_their_own_over_several_calls():
+    state, times = Mock(), Mock()
+    state.get.return_value = None
+    processor = SlidingWindowProcessor(["w_group"], 20, 10, "integer_mean", ["codigo"])
+    processor.state, processor.handle = state, Mock()
+    times.getCurrentWatermarkInMs.return_value = 10_000
+    sums = pd.DataFrame({"codigo": ["A", None, "A"], "w_bucket": [0, 0, 0], "w_sum": [4, 7, 2], "w_rows": [1, 1, 1], "w_valued": [1, 1, 1]})
+    found = [*processor.handleInputRows((3,), iter([sums]), times)]
+    state.get.return_value = state.update.call_args.args[0]
+    times.getCurrentWatermarkInMs.return_value = 40_000
+    later = pd.DataFrame({"codigo": ["B", "A"], "w_bucket": [1, 1], "w_sum": [5, 9], "w_rows": [1, 1], "w_valued": [1, 1]})
+    found += processor.handleInputRows((3,), iter([later]), times)
+    assert state.get.call_count == 2 and state.update.call_count == 1
+    rows = {(r.codigo, window): r.mean for part in found for r in part.itertuples() for window in range(r.first, r.last + 1)}
+    assert rows == {("A", 1): 3, (None, 1): 7, ("A", 2): 5, (None, 2): 7, ("B", 2): 5, ("A", 3): 9, ("B", 3): 5}
