@@ -28,6 +28,27 @@ def stored(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Stored tables that are removed once later steps no longer need them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, list[str]] = {}
+
+    def stored(self, rows: DataFrame, name: str) -> DataFrame:
+        path = shared_path(self.spark, name)
+        rows.write.parquet(path)
+        self.paths.setdefault(name, []).append(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Remove all tables that this object has written under these names."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for path in [path for name in names for path in self.paths.pop(name, [])]:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+
+
 @contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Within, Spark removes a query's shuffle files when the query ends, not at

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from citystreams.llm import suffix_tree
+from citystreams.llm import storage, suffix_tree
 
 #: Made-up texts: other spaces than ASCII's belong to words, only A-Z are lower-cased.
 ODD = [None, "", " \t\n", "One one ONE", "É é x y", "\x0b\x0ca\rb ", "x" * 200_000 + " tail", "tail", "ab ba abab baba"]
@@ -53,3 +53,19 @@ def test_base_scores_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "CACHED", 20)
     for i, row in scores().items():
         assert (row.n_known, row.base_score, row.score) == (found[i].n_known, pytest.approx(found[i].base_score), pytest.approx(found[i].score, rel=1e-5))
+
+
+def test_learning_keeps_its_entries_only(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(storage, "shared_path", lambda _, name: f"{tmp_path}/{name}-{len(list(tmp_path.iterdir()))}")
+    docs = spark.createDataFrame([("one two three four five six",)] * 6 + [("one two",)] * 4, "text string")
+    tree = suffix_tree.learn(docs)
+    assert [path.name.split("-")[0] for path in tmp_path.iterdir()] == ["entries"]
+    assert tree.entries.where("word = 1").count() == 7 and tree.longest == 9
+
+
+def test_packed_codes_come_back_by_part():
+    codes = np.sort(np.random.default_rng(1).integers(0, 1 << 64, 5000, np.uint64))
+    rows = pa.Table.from_batches([suffix_tree._packed(suffix_tree._ends(codes, 3, 61), {"code": codes})])
+    assert rows["part"].to_pylist() == list(range(8))
+    assert (suffix_tree._unpacked(rows, "code", np.uint64) == codes).all()
+    assert all((np.frombuffer(r["code"], np.uint64) >> np.uint64(61) == r["part"]).all() for r in rows.to_pylist())
