@@ -120,3 +120,18 @@ def test_members_of_one_state_have_windows_of_their_own_over_several_calls():
     assert state.get.call_count == 2 and state.update.call_count == 1
     rows = {(r.codigo, window): r.mean for part in found for r in part.itertuples() for window in range(r.first, r.last + 1)}
     assert rows == {("A", 1): 3, (None, 1): 7, ("A", 2): 5, (None, 2): 7, ("B", 2): 5, ("A", 3): 9, ("B", 3): 5}
+
+
+def test_states_with_slides_of_their_own():
+    state, times = Mock(), Mock()
+    state.get.return_value = None
+    times.getCurrentWatermarkInMs.return_value = 600_000
+    processor = SlidingWindowProcessor(["w_group", "w_slide"], 300, None, "integer_mean", ["codigo"])
+    processor.state, processor.handle = state, Mock()
+    sums = pd.DataFrame({"codigo": ["A"], "w_bucket": [2], "w_sum": [7], "w_rows": [2], "w_valued": [1]})
+    for slide, last in ((1, 302), (10, 32)):
+        (spans,) = processor.handleInputRows((3, slide), iter([sums]), times)
+        assert spans[["w_slide", "first", "last", "mean"]].values.tolist() == [[slide, 3, last, 3]]
+        assert spans["event_time"][0] == pd.Timestamp(last * slide * 1_000_000 - 1, unit="us", tz="UTC")
+    with pytest.raises(ValueError, match="multiple"):
+        [*processor.handleInputRows((3, 7), iter([sums]), times)]
