file_sink: decode each message once for all outputs of a job

Symptom: The quarantine, the archives and the enriched rows each read all stored messages and parsed their JSON again.
Evidence: A run over sf0.1 on three executors read 802,059 rows and took 1,851 CPU seconds a GB and 0.05 GB of disk.
Fix: A job now stores the decoded records instead of the messages, with refused records in files of their own, so that each output reads only its own rows. The text of accepted records is kept only for the air job, which can still refuse them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1429 -> 1183 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 4.74 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7382 -> 5570 s, shuffle 8.97 -> 8.97 GB, spill 0.00 -> 0.00 GB, read 37.13 -> 28.81 GB, longest task 90 -> 32 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1564 -> 1141 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 4.74 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,22 @@ def build_session(app_name: str = "citystreams", master: str | None = None,
     return builder.getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for one action."""
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job scratch data.
 

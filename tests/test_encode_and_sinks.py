@@ -177,3 +177,31 @@ def test_job_frees_its_messages_of_repeats_once(spark, scratch, monkeypatch):
     report = jobs.run_job(spark, "TRAFFIC", folder, f"{scratch}/out", sinks="file")
     assert sum(seen.value for seen in made) == 2
     assert files.read_lines(spark, report["output"]).count() == 1
+
+
+def test_job_decodes_each_message_once_and_keeps_refused_texts(spark, scratch, monkeypatch):
+    reading = {name: "1" for name in schemas.URBAN_TRAFFIC_FIELDS}
+    rows = message_rows([reading, "{", dict(reading, codigo=None), None])
+    folder = write_tables(spark, f"{scratch}/in", topics={schemas.URBAN_TOPIC: [*rows, rows[0], rows[1]]})
+    made, whole = [], decoders.FeedDecoder.checked
+
+    def checked(self, messages):
+        frame, seen = counted(whole(self, messages))
+        made.append(seen)
+        return frame
+
+    monkeypatch.setattr(decoders.FeedDecoder, "checked", checked)
+    report = jobs.run_job(spark, "TRAFFIC", folder, f"{scratch}/out", sinks="file")
+    assert sum(seen.value for seen in made) == 4
+    assert files.read_lines(spark, report["output"]).count() == 2
+    refused = spark.read.parquet(jobs.quarantine_folder(f"{scratch}/out", report["run_id"]))
+    assert sorted((r["value"], r["reason"]) for r in refused.collect() if r["value"]) == [("{", "not valid JSON")]
+    assert refused.count() == 2
+
+
+def test_air_job_keeps_texts_of_readings_that_cannot_be_averaged(spark, scratch):
+    reading = {name: "7.5" for name in schemas.URBAN_TRAFFIC_FIELDS}
+    folder = write_tables(spark, f"{scratch}/in", topics={schemas.URBAN_TOPIC: message_rows([reading])})
+    report = jobs.run_job(spark, "AIR", folder, f"{scratch}/out", sinks="file")
+    refused = spark.read.parquet(jobs.quarantine_folder(f"{scratch}/out", report["run_id"])).first()
+    assert json.loads(refused["value"]) == reading and refused["reason"] == "intensidad is not an integer"
